@@ -55,13 +55,15 @@ def running_max_row(
     ``ties='first'`` lets the earlier row win equal values, ``'last'`` the later.
     """
     tie = F.negative(F.col(order)) if ties == "first" else F.col(order)
-    best = F.struct(F.col(value), tie.alias("_tie"), F.col(order).alias("_o"), *[F.col(c) for c in fields])
+    best = F.struct(
+        F.col(value).alias("_v"), tie.alias("_tie"), F.col(order).alias("_o"), *[F.col(c).alias(f"_f_{c}") for c in fields]
+    )
     out = running(df, [key], [order], [Agg("_best", "max", best)], **kw)
     return out.select(
         F.col(order),
         F.col(key),
         F.col("_best._o").alias(f"max_{order}"),
-        *[F.col(f"_best.{c}").alias(c) for c in fields],
+        *[F.col(f"_best._f_{c}").alias(c) for c in fields],
     )
 
 

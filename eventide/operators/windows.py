@@ -181,6 +181,34 @@ def count_sliding(
     )
 
 
+def window_process(
+    df: DataFrame,
+    keys: list[str],
+    time_ms: str,
+    size_ms: int,
+    row_fields: list[str],
+    fn: Callable[[Column, Column, Column], dict[str, Column]],
+) -> DataFrame:
+    """Apply ``fn(rows, start, end)`` to all rows of each tumbling window of each key.
+
+    ``rows`` is the window's rows as an array of structs of ``row_fields``,
+    sorted by those fields; ``start``/``end`` are the window bounds (epoch ms).
+    ``fn`` returns named columns built with higher-order functions, so it runs
+    in the JVM.  A window holds only the rows of one key and one time range.
+    """
+    start = window_start_ms(time_ms, size_ms)
+    grouped = df.groupBy(*keys, start.alias("_ws")).agg(
+        F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in row_fields]))).alias("_rows")
+    )
+    out = fn(F.col("_rows"), F.col("_ws"), F.col("_ws") + F.lit(size_ms))
+    return grouped.select(
+        *keys,
+        epoch_ms_timestamp("_ws").alias("window_start"),
+        epoch_ms_timestamp(F.col("_ws") + F.lit(size_ms)).alias("window_end"),
+        *[c.alias(n) for n, c in out.items()],
+    )
+
+
 def window_apply(
     df: DataFrame,
     keys: list[str],

@@ -7,7 +7,6 @@ jobs skip such rows, counting jobs keep them.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ from eventide.operators.windows import (
     sessions,
     sliding,
     tumbling,
-    window_apply,
+    window_process,
 )
 from eventide.plans.common import load, readings_with_level
 
@@ -304,24 +303,18 @@ def count_slide_sums(spark: SparkSession, base_dir: str) -> DataFrame:
     return count_sliding(r, "id", "seq", 5, 2, "vc").select("id", "end_seq", "rows", F.col("_sum").alias("vc_sum"))
 
 
-def _summarise_window(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """Example window function: the window's rows, levels in (ts, seq) order."""
-    sensor, start = key
-    rows = rows.sort_values(["ts", "seq"], kind="mergesort")
-    levels = [None if pd.isna(v) else int(v) for v in rows["vc"]]
-    return pd.DataFrame(
-        {"id": [sensor], "_ws": [int(start)], "cnt": [len(rows)], "levels": [levels]}
-    )
-
-
 def window_row_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A function over all rows of each 5-minute window per sensor, given key and bounds."""
+    """A function over all rows of each 5-minute window per sensor, given key and bounds.
+
+    The example function reports the row count and the levels in (ts, seq)
+    order, null levels kept.
+    """
     r = _readings(spark, base_dir).select("id", "seq", "ts", "vc")
-    out = window_apply(r, ["id"], "ts", MIN5, _summarise_window, "id string, _ws bigint, cnt bigint, levels array<int>")
-    return out.select(
-        "id", epoch_ms_timestamp("_ws").alias("window_start"),
-        epoch_ms_timestamp(F.col("_ws") + F.lit(MIN5)).alias("window_end"), "cnt", "levels",
-    )
+
+    def summary(rows, start, end):
+        return {"cnt": F.size(rows).cast("long"), "levels": F.transform(rows, lambda x: x["vc"])}
+
+    return window_process(r, ["id"], "ts", MIN5, ["ts", "seq", "vc"], summary)
 
 
 # ------------------------------------------------------------ watermarks and late data
