@@ -14,13 +14,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql.functions import pandas_udf, udtf
 
 
-@pandas_udf("int")
 def code_point_length(s: pd.Series) -> pd.Series:
     """Number of Unicode code points (an emoji counts 1)."""
     return s.str.len().astype("Int32")
 
 
-@pandas_udf("double")
 def weighted_mean(total: pd.Series, count: pd.Series) -> float:
     """Mean from partial (sum, count) accumulators; null when the count is 0.
 
@@ -32,7 +30,6 @@ def weighted_mean(total: pd.Series, count: pd.Series) -> float:
     return float(total.sum()) / float(n) if n else None
 
 
-@udtf(returnType="pos int, word string")
 class SplitOnUnderscore:
     """Table function: one row per part of a string split on '_'.
 
@@ -52,11 +49,32 @@ class SplitOnUnderscore:
             yield i, p
 
 
+# SQL-bodied functions: user-defined, callable by name from SQL and inline,
+# and compiled into the query like built-ins (no Python round trip).
+SQL_FUNCTIONS = [
+    """CREATE OR REPLACE TEMPORARY FUNCTION id_length(s STRING) RETURNS INT
+       RETURN char_length(s)""",
+    """CREATE OR REPLACE TEMPORARY FUNCTION split_parts(s STRING) RETURNS TABLE (pos INT, word STRING)
+       RETURN SELECT CAST(pos AS INT) AS pos, col AS word FROM (SELECT posexplode(
+         CASE WHEN s = '' THEN array('')
+              WHEN regexp_replace(s, '_+$', '') = '' THEN CAST(array() AS ARRAY<STRING>)
+              ELSE split(regexp_replace(s, '_+$', ''), '_', -1) END))""",
+]
+
+
 def register_all(spark: SparkSession) -> None:
-    """Register the functions under their SQL names."""
-    spark.udf.register("id_length", code_point_length)
-    spark.udf.register("weighted_mean", weighted_mean)
-    spark.udtf.register("split_parts", SplitOnUnderscore)
+    """Register the functions under their SQL names.
+
+    ``id_length`` and ``split_parts`` are SQL-bodied and run in the JVM; the
+    ``_py`` variants are the same logic as Python functions, the extension
+    point for logic SQL cannot express.  ``weighted_mean`` is a vectorised
+    grouped aggregate.
+    """
+    for stmt in SQL_FUNCTIONS:
+        spark.sql(stmt)
+    spark.udf.register("id_length_py", pandas_udf(code_point_length, "int"))
+    spark.udf.register("weighted_mean", pandas_udf(weighted_mean, "double"))
+    spark.udtf.register("split_parts_py", udtf(SplitOnUnderscore, returnType="pos int, word string"))
 
 
 def with_task_context(setup_value: str = "opened"):
