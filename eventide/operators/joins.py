@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.running import running
-from eventide.operators.scan import ROWS_PER_BUCKET, Agg, plan_buckets, prefix_aggregate
+from eventide.operators.scan import Agg, plan_buckets, prefix_aggregate
 
 
-def occurrence(df: DataFrame, key: str, order: str, name: str = "_k", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def occurrence(df: DataFrame, key: str, order: str, name: str = "_k", rows_per_bucket: int | None = None) -> DataFrame:
     """Number the rows of each key 1, 2, 3, ... in ``order``."""
     return running(df, [key], [order], [Agg(name, "count", F.lit(1))], rows_per_bucket=rows_per_bucket)
 
@@ -30,7 +30,7 @@ def pair_by_occurrence(
     key: str,
     left_order: str,
     right_order: str,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Join the k-th ``left`` row of each key with the k-th ``right`` row of the same key.
 
@@ -48,7 +48,7 @@ def latest_before(
     order: str,
     value: str,
     out: str = "control_value",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Attach to each ``data`` row the ``value`` of the last ``control`` row before it.
 

@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import epoch_ms_timestamp, window_start_ms
-from eventide.operators.scan import ROWS_PER_BUCKET, Agg, plan_buckets, prefix_aggregate
+from eventide.operators.scan import Agg, plan_buckets, prefix_aggregate
 
 ON_TIME, ACCEPTED, TOO_LATE = "on_time", "late_accepted", "too_late"
 
 
-def per_row_watermark(df: DataFrame, order: str, time_ms: str, delay_ms: int, rows_per_bucket: int = ROWS_PER_BUCKET):
+def per_row_watermark(df: DataFrame, order: str, time_ms: str, delay_ms: int, rows_per_bucket: int | None = None):
     """Add ``watermark`` = (highest ``time_ms`` up to this row) - delay - 1."""
     b = plan_buckets(df, order, rows_per_bucket)
     out = prefix_aggregate(df, [], [order], [Agg("_hi", "max", F.col(time_ms))], b)
@@ -38,7 +38,7 @@ def classify_lateness(
     size_ms: int,
     delay_ms: int,
     lateness_ms: int,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Add ``_ws`` (window start, ms), ``_seen`` (M), ``_hi`` (M including this row) and ``status``."""
     b = plan_buckets(df, order, rows_per_bucket)
@@ -76,7 +76,7 @@ def window_counts(classified: DataFrame, keys: list[str], size_ms: int) -> DataF
 
 
 def window_firings(
-    classified: DataFrame, keys: list[str], order: str, size_ms: int, delay_ms: int, rows_per_bucket: int = ROWS_PER_BUCKET
+    classified: DataFrame, keys: list[str], order: str, size_ms: int, delay_ms: int, rows_per_bucket: int | None = None
 ) -> DataFrame:
     """Every firing of every window: once when the watermark passes its end,
     then once more for each accepted late row.

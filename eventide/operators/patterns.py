@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import ROWS_PER_BUCKET, Agg, plan_buckets, prefix_aggregate
+from eventide.operators.scan import Agg, plan_buckets, prefix_aggregate
 
 
 def _row(cols: list[str]) -> Column:
@@ -36,7 +36,7 @@ def prepare(
     want_next: bool = True,
     next_matching: list[str] | None = None,
     rank: list[str] | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Flag columns per condition plus neighbour and position columns.
 

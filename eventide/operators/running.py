@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import ROWS_PER_BUCKET, Agg, Buckets, plan_buckets, prefix_aggregate
+from eventide.operators.scan import Agg, Buckets, plan_buckets, prefix_aggregate
 
 
 def _buckets(df: DataFrame, order: str, buckets: Buckets | None, rows_per_bucket: int) -> Buckets:
@@ -24,7 +24,7 @@ def running(
     order: list[str],
     aggs: list[Agg],
     buckets: Buckets | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
     keep_bucket: bool = False,
 ) -> DataFrame:
     """General entry point: add the running aggregates ``aggs`` per key."""
@@ -110,7 +110,7 @@ def running_top_n(df: DataFrame, key: str, order: str, value: str, n: int = 3, o
     over rows j, where ``m_{k-1}(j-1)`` is the (k-1)-th largest before j.  Each
     level is one more running max over the same ``(key, bucket)`` partitioning.
     """
-    b = _buckets(df, order, kw.pop("buckets", None), kw.pop("rows_per_bucket", ROWS_PER_BUCKET))
+    b = _buckets(df, order, kw.pop("buckets", None), kw.pop("rows_per_bucket", None))
     cur = df
     names = []
     for k in range(1, n + 1):

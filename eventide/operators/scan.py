@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 1 << 20
+ROWS_PER_BUCKET_CONF = "spark.eventide.rowsPerBucket"
 _KINDS = ("sum", "count", "max", "min")
 
 
@@ -43,12 +44,16 @@ class Buckets:
         return F.expr(f"(`{self.column}` - ({self.origin})) div ({self.width})")
 
 
-def plan_buckets(df: DataFrame, column: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> Buckets:
+def plan_buckets(df: DataFrame, column: str, rows_per_bucket: int | None = None) -> Buckets:
     """Choose bucket bounds from the column's range and the row count.
 
     One small aggregate job (min, max, count of one column, partially
-    aggregated); three numbers reach the driver.
+    aggregated); three numbers reach the driver.  The target rows per bucket
+    comes from the argument, else the session setting
+    ``spark.eventide.rowsPerBucket``, else ``ROWS_PER_BUCKET``.
     """
+    if rows_per_bucket is None:
+        rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(ROWS_PER_BUCKET)))
     row = df.agg(F.min(column), F.max(column), F.count(column)).first()
     lo, hi, n = row[0], row[1], row[2]
     if not n:

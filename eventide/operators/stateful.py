@@ -16,10 +16,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import ROWS_PER_BUCKET, Agg, neighbour_aggs, plan_buckets, prefix_aggregate
+from eventide.operators.scan import Agg, neighbour_aggs, plan_buckets, prefix_aggregate
 
 
-def jump_alerts(df: DataFrame, key: str, order: str, value: str, threshold: int, rows_per_bucket: int = ROWS_PER_BUCKET):
+def jump_alerts(df: DataFrame, key: str, order: str, value: str, threshold: int, rows_per_bucket: int | None = None):
     """Rows whose ``value`` differs from the key's previous row by more than ``threshold``."""
     b = plan_buckets(df, order, rows_per_bucket)
     prev = prefix_aggregate(df, [key], [order], neighbour_aggs([order], [value], "_prev", None), b)
@@ -112,7 +112,7 @@ def rising_alarms(
     time: str,
     value: str,
     delay_seconds: float = 5.0,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Alarm when a rise is not cancelled by an equal-or-lower reading within the delay.
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from eventide.functions.time import epoch_ms_timestamp, window_start_ms
 from eventide.operators.running import running
-from eventide.operators.scan import ROWS_PER_BUCKET, Agg, plan_buckets, prefix_aggregate
+from eventide.operators.scan import Agg, plan_buckets, prefix_aggregate
 
 
 def _named(aggs: dict[str, Column]) -> list[Column]:
@@ -87,7 +87,7 @@ def sessions(
     gap: int,
     aggs: dict[str, Column],
     tiebreak: list[str] | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Session windows per key over an integral time column.
 
@@ -115,7 +115,7 @@ def dynamic_gap_sessions(
     end: str,
     aggs: dict[str, Column],
     tiebreak: list[str] | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Merge per-row spans ``[start, end)`` that overlap or touch, transitively.
 
@@ -135,7 +135,7 @@ def dynamic_gap_sessions(
 
 
 def count_tumbling(
-    df: DataFrame, key: str, order: str, size: int, value: str, first: list[str], rows_per_bucket: int = ROWS_PER_BUCKET
+    df: DataFrame, key: str, order: str, size: int, value: str, first: list[str], rows_per_bucket: int | None = None
 ) -> DataFrame:
     """Sum ``value`` over each full group of ``size`` consecutive rows of a key.
 
@@ -155,7 +155,7 @@ def count_tumbling(
 
 
 def count_sliding(
-    df: DataFrame, key: str, order: str, size: int, every: int, value: str, rows_per_bucket: int = ROWS_PER_BUCKET
+    df: DataFrame, key: str, order: str, size: int, every: int, value: str, rows_per_bucket: int | None = None
 ) -> DataFrame:
     """At every ``every``-th row of a key, sum ``value`` over its last ``size`` rows or fewer.
 

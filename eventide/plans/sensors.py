@@ -201,7 +201,7 @@ def _level_sums_by_time(r: DataFrame, back_ms: int | None) -> DataFrame:
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p)
-    b = plan_buckets(merged, "_t", run.ROWS_PER_BUCKET)
+    b = plan_buckets(merged, "_t")
     scanned = prefix_aggregate(merged, ["id"], ["_t", "_tag", "_q"], [Agg("_s", "sum", F.col("_v"))], b)
     high = scanned.where(F.col("_tag") == 2).select(F.col("_q").alias("seq"), F.coalesce("_s", F.lit(0)).alias("_hi"))
     if back_ms is None:
