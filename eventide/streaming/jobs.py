@@ -192,3 +192,32 @@ def tag_late_rows(spark: SparkSession, readings: DataFrame, out_dir: str, checkp
     writer = readings.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_available_now else writer
     return writer.start()
+
+
+# ---------------------------------------------------------------- reconciliation
+
+
+def reconcile_within_stream(orders: DataFrame, receipts: DataFrame, bound_s: int = 1800) -> DataFrame:
+    """Payments joined to receipts on transaction id, at most ``bound_s`` apart either way.
+
+    A stream-stream join with an event-time watermark of ``bound_s`` on both
+    sides: a waiting payment or receipt is dropped from state once the other
+    side's watermark passes its time plus the bound.  With one payment and
+    one receipt per transaction id this equals the batch pairing; repeated
+    deliveries of one id pair with every partner in range instead of
+    one-to-one.
+    """
+    has_tx = F.col("tx_id").isNotNull() & (F.col("tx_id") != F.lit(""))
+    pays = orders.where((F.col("event_type") == "pay") & has_tx).select(
+        "order_id", F.col("tx_id").alias("p_tx"), F.col("seq").alias("pay_seq"),
+        F.col("event_time").alias("pay_time"), F.timestamp_seconds("event_time").alias("_pt"),
+    ).withWatermark("_pt", f"{bound_s} seconds")
+    recs = receipts.where(has_tx).select(
+        F.col("tx_id").alias("r_tx"), F.col("seq").alias("receipt_seq"), F.col("event_time").alias("receipt_time"),
+        "pay_channel", F.timestamp_seconds("event_time").alias("_rt"),
+    ).withWatermark("_rt", f"{bound_s} seconds")
+    bound = F.expr(f"INTERVAL {bound_s} SECONDS")
+    cond = (F.col("p_tx") == F.col("r_tx")) & (F.col("_rt") >= F.col("_pt") - bound) & (F.col("_rt") <= F.col("_pt") + bound)
+    return pays.join(recs, cond, "inner").select(
+        "order_id", F.col("p_tx").alias("tx_id"), "pay_seq", "receipt_seq", "pay_time", "receipt_time", "pay_channel"
+    )

@@ -128,3 +128,26 @@ def test_window_counts_emit_closed_windows(spark, data_root):
     # Late rows may be dropped by the watermark, so a streamed count never exceeds the batch count.
     joined = got.join(batch, ["id", "window_start"]).where(got.cnt > batch.cnt)
     assert got.count() > 0 and joined.count() == 0
+
+
+def test_reconcile_within_stream(spark, data_root):
+    from eventide.plans import payments
+
+    src = os.path.join(data_root, "sf0.001")
+    orders = spark.readStream.schema("seq long, order_id long, event_type string, tx_id string, event_time long") \
+        .option("pathGlobFilter", "order_log.parquet").parquet(src)
+    receipts = spark.readStream.schema("seq long, tx_id string, pay_channel string, event_time long") \
+        .option("pathGlobFilter", "receipt_log.parquet").parquet(src)
+    q = (jobs.reconcile_within_stream(orders, receipts).writeStream.format("memory").queryName("rec_stream")
+         .outputMode("append").trigger(availableNow=True).start())
+    jobs.run_available(q)
+    got = spark.table("rec_stream")
+    want = payments.order_receipt_reconcile_within(spark, src)
+    # Every one-to-one pair is found; extra pairs only come from repeated transaction ids.
+    assert want.exceptAll(got.select(*want.columns)).count() == 0
+    extra = got.select(*want.columns).exceptAll(want).select("tx_id").distinct()
+    repeated = want.groupBy("tx_id").count().where("count > 1").select("tx_id")
+    dup_pay = spark.read.parquet(f"{src}/order_log.parquet").where("event_type = 'pay'").groupBy("tx_id").count() \
+        .where("count > 1").select("tx_id")
+    dup_rec = spark.read.parquet(f"{src}/receipt_log.parquet").groupBy("tx_id").count().where("count > 1").select("tx_id")
+    assert extra.exceptAll(repeated.union(dup_pay).union(dup_rec).distinct()).count() == 0
