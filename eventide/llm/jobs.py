@@ -9,7 +9,9 @@ from eventide.llm.byte_bpe import decode, encode, rank_file
 from eventide.llm.language import identify, train, training_bags
 from eventide.llm.line_dedup import drop_shared_lines
 from eventide.llm.mixing import mix
+from eventide.llm.quality import judge, likelihood_ratios
 from eventide.llm.simhash import near_duplicates
+from eventide.llm.substrings import drop_repeated_passages
 from eventide.sources.tables import table_path
 
 
@@ -56,3 +58,19 @@ def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """What a mix of all sources by weights 5, 2, 1 takes of each document."""
     taken = mix(documents(spark, base_dir))
     return taken.select("doc_id", "size", "source_size", "target", "taken", "source", "finish")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts, base rules and verdict of each document; labelled good ones are the trusted set."""
+    docs = documents(spark, base_dir).select("doc_id", "text")
+    trusted = spark.read.parquet(table_path(base_dir, "labels")).where("quality = 1")
+    found = judge(docs, likelihood_ratios(docs, trusted))
+    return found.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio"
+    )
+
+
+def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word counts and digest of each document once passages of 50 words that earlier ones hold are gone."""
+    kept = drop_repeated_passages(documents(spark, base_dir).select("doc_id", "text"), window=50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
