@@ -19,7 +19,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """
     edges = links.select(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("root")
-    ).where(f"{left} <> {right}").distinct()
+    ).where("node <> root").distinct()
     edges, mark = _settled(edges)
     while mark[0]:
         edges, now = _settled(_small_star(_large_star(edges)))

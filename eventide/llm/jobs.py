@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.byte_bpe import decode, encode, rank_file
+from eventide.llm.embeddings import near_duplicate_vectors
 from eventide.llm.language import identify, train, training_bags
 from eventide.llm.line_dedup import drop_shared_lines
 from eventide.llm.mixing import mix
@@ -74,3 +75,8 @@ def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> D
     """Word counts and digest of each document once passages of 50 words that earlier ones hold are gone."""
     kept = drop_repeated_passages(documents(spark, base_dir).select("doc_id", "text"), window=50)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and groups of embeddings of one label whose cosine is at least 0.93."""
+    return near_duplicate_vectors(spark.read.parquet(table_path(base_dir, "embeddings")), min_cosine=0.93)
