@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm import secrets
 from eventide.llm.byte_bpe import decode, encode, rank_file
 from eventide.llm.embeddings import near_duplicate_vectors
 from eventide.llm.language import identify, train, training_bags
+from eventide.llm.licenses import LicenseModel, labelled_paragraphs, license_notices
 from eventide.llm.line_dedup import drop_shared_lines
 from eventide.llm.mixing import mix
 from eventide.llm.quality import judge, likelihood_ratios
@@ -80,3 +82,13 @@ def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> D
 def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links and groups of embeddings of one label whose cosine is at least 0.93."""
     return near_duplicate_vectors(spark.read.parquet(table_path(base_dir, "embeddings")), min_cosine=0.93)
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licence notices of all documents with their families."""
+    return license_notices(documents(spark, base_dir), LicenseModel(labelled_paragraphs()))
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strings in documents that look like credentials, and which of them are."""
+    return secrets.scan(documents(spark, base_dir), secrets.train(secrets.made_up_findings(spark)), path_col="source")
