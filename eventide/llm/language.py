@@ -122,6 +122,7 @@ def train(examples: list[tuple[str, list[bytes]]], dim: int = 16, epochs: int =
     how often a given lead is right, and the rejection threshold is set so that
     it costs at most ``max_loss`` of the texts that were identified rightly.
     """
+    examples = [(lang, own) for lang, own in examples if any(own)]
     languages = sorted({lang for lang, _ in examples})
     if not languages:
         return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32), np.zeros(0))

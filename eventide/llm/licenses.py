@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
 # A paragraph is looked at if it holds one of these.
-NOTICE = r"(?i)licen[sc]|copyright|rights reserved|public domain|redistribut"
+NOTICE = r"(?i)licen[sc]|hereby granted|copyright|rights reserved|public domain|redistribut"
 
 # Usual wordings of the notices of each licence family.
 TEMPLATES: dict[str, list[str]] = {
