@@ -7,7 +7,8 @@ other, and equal passages get equal symbols but for a few at their ends.  Each
 window of a text is then represented by one high-level symbol inside it, and
 neighbouring windows with the same one form a segment.  Only segments whose
 symbol several documents share can repeat; equal segments settle whole groups
-of copies at once, and only where segments differ are single windows compared.
+of copies at once, and only where segments differ are single windows compared,
+each with those of the same symbol.
 """
 
 from __future__ import annotations
@@ -23,9 +24,10 @@ from pyspark.sql import functions as F
 
 from eventide.llm.storage import settle
 
-ROUNDS = 3
+ROUNDS = 2
 LONGEST = 16  # words that one symbol stands for at most
 BATCH_WORDS = 1 << 19  # words that are shortened together
+GROUP_SEGMENTS = 256  # differing segments whose windows are compared in one group, about
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -135,11 +137,10 @@ def segments(words: np.ndarray, ends: np.ndarray, window: int) -> tuple[np.ndarr
     return np.where(symbol < 0, _mix(content), s.name[symbol]), content, start, count
 
 
-def _hash_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _hash_words(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(words, starts, ends): the texts' words as hashes, each text closed by a mark of its own."""
     parts, ends, n = [np.zeros(1, np.uint64)], [0], 1
-    for t in texts:
-        own = (t or "").encode("utf-8", "surrogatepass").split()
+    for own in texts:
         parts.append(np.fromiter(map(xxhash.xxh64_intdigest, own), np.uint64, len(own)))
         n += len(own)
         parts.append(np.array([n], np.uint64))
@@ -149,13 +150,18 @@ def _hash_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.nda
     return np.concatenate(parts), ends[:-1] + 1, ends
 
 
-def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
-    """The batches cut so that each part has about BATCH_WORDS words, with the texts of the column ``text``."""
+def _words(text: str | bytes | None) -> list[bytes]:
+    """The words of a text or of a packed one."""
+    return (_unpacked(text) if isinstance(text, bytes) else (text or "").encode("utf-8", "surrogatepass")).split()
+
+
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
+    """The batches cut so that each part has about BATCH_WORDS words, with the words of the column ``text``."""
     for batch in batches:
         first, size, texts = 0, 0, []
         for i, t in enumerate(batch.column("text")):
-            texts.append(t.as_py())
-            size += len(texts[-1] or "") // 6
+            texts.append(_words(t.as_py()))
+            size += len(texts[-1])
             if size >= BATCH_WORDS or i == batch.num_rows - 1:
                 yield batch.slice(first, i + 1 - first), texts
                 first, size, texts = i + 1, 0, []
@@ -178,11 +184,30 @@ def _segment_rows(docs: DataFrame, window: int) -> DataFrame:
             )
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(cut, f"id {kind}, version long, name long, content long, start int, windows int")
+    return docs.mapInArrow(cut, f"id {kind}, version int, name long, content long, start int, windows int")
+
+
+def _packed(text: Column) -> Column:
+    """The text compressed, which halves what a shuffle of whole texts writes."""
+
+    @F.arrow_udf("binary")
+    def pack(texts: pa.Array) -> pa.Array:
+        raw = ((t.as_py() or "").encode("utf-8", "surrogatepass") for t in texts)
+        return pa.array((len(t).to_bytes(8, "little") + pa.compress(t, "zstd", asbytes=True) for t in raw), pa.binary())
+
+    return pack(text)
+
+
+def _unpacked(packed: bytes) -> bytes:
+    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
 
 
 def _window_rows(docs: DataFrame, window: int) -> DataFrame:
-    """A row with a 128-bit hash for each window in the stretches listed in ``open``."""
+    """The hashes of all windows in the segments listed in ``open``.
+
+    A row holds those of one segment.  Where a name has more than one group, a
+    row holds one window, and its hash says to which ``part`` it belongs.
+    """
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in _in_parts(batches):
@@ -190,17 +215,48 @@ def _window_rows(docs: DataFrame, window: int) -> DataFrame:
             lists = part.column("open")
             doc = np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy(zero_copy_only=False))
             flat = lists.flatten()
-            start, count = (flat.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in ("start", "windows"))
-            doc, at = np.repeat(doc, count), np.repeat(start, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            begin = starts[doc] + at
+            start, count, groups, name = (flat.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in ("start", "windows", "groups", "name"))
+            single = groups > 1
+            times = np.where(single, count, 1)
+            row = np.repeat(np.arange(len(doc)), times)
+            at = start[row] + np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
+            size = np.where(single, 1, count)[row]
+            ends = np.cumsum(size)
+            every = np.repeat(starts[doc[row]] + at - (ends - size), size) + np.arange(size.sum())
+            hashes = Hashes(words).of(every, every + window)
+            group = np.where(single[row], hashes[ends - size] % groups[row].astype(np.uint64), 0).astype(np.int32) if len(row) else np.zeros(0, np.int32)
+            packed = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(np.append(0, 8 * ends).astype(np.int32)), pa.py_buffer(hashes.tobytes())])
+            own = pa.array(doc[row])
             yield pa.record_batch(
-                [part.column("id").take(pa.array(doc)), part.column("version").take(pa.array(doc)),
-                 _signed(Hashes(words).of(begin, begin + window)), _signed(Hashes(_mix(words)).of(begin, begin + window)), pa.array(at, pa.int32())],
-                ["id", "version", "h1", "h2", "start"],
+                [pa.array(name[row]), pa.array(group), part.column("id").take(own), part.column("version").take(own), pa.array(at, pa.int32()), packed],
+                ["name", "part", "id", "version", "start", "hashes"],
             )
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(expand, f"id {kind}, version long, h1 long, h2 long, start int")
+    return docs.mapInArrow(expand, f"name long, part int, id {kind}, version int, start int, hashes binary")
+
+
+def _seen_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of windows that a smaller id has, from rows sorted by name, part and id."""
+    group, first = None, {}
+    for batch in batches:
+        names, parts, starts = (batch.column(c).to_pylist() for c in ("name", "part", "start"))
+        row, start, count = [], [], []
+        for i, (name, part, at, own, hashes) in enumerate(zip(names, parts, starts, batch.column("id").to_pylist(), batch.column("hashes"))):
+            if group != (name, part):
+                group, first = (name, part), {}
+            run = False
+            for k, h in enumerate(np.frombuffer(hashes.as_buffer(), np.int64).tolist()):
+                old = first.setdefault(h, own) != own
+                if old and run:
+                    count[-1] += 1
+                elif old:
+                    row.append(i)
+                    start.append(at + k)
+                    count.append(1)
+                run = old
+        own = pa.array(row, pa.int64())
+        yield pa.record_batch([batch.column("id").take(own), batch.column("version").take(own), pa.array(start, pa.int32()), pa.array(count, pa.int32())], ["id", "version", "start", "windows"])
 
 
 def repeated_stretches(docs: DataFrame, window: int) -> DataFrame:
@@ -209,21 +265,18 @@ def repeated_stretches(docs: DataFrame, window: int) -> DataFrame:
     ``docs`` has the columns id, version and text.
     """
     rows = settle(_segment_rows(docs, window), "segments")
-    shared = (
-        rows.groupBy("name")
-        .agg(F.min("id").alias("low"), F.max("id").alias("high"), (F.min("content") < F.max("content")).alias("differ"))
-        .where("low < high").select("name", "differ")
-    )
+    shared = rows.groupBy("name").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("name")
     rows = settle(rows.join(shared, "name"), "shared-segments")
     firsts = rows.groupBy("name", "content").agg(F.min("id").alias("first"))
     rows = rows.join(firsts, ["name", "content"])
     copies = rows.where("id > first").select("id", "version", "start", "windows")
     # The first holder of a segment stands for all its copies where segments differ.
-    leaders = rows.where("id = first AND differ").groupBy("id", "version").agg(F.collect_list(F.struct("start", "windows")).alias("open"))
-    single = settle(_window_rows(docs.join(leaders, ["id", "version"]), window), "windows")
-    seen = single.groupBy("h1", "h2").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    partial = single.join(seen.drop("last"), ["h1", "h2"]).where("id > first")
-    return copies.unionByName(partial.select("id", "version", "start", F.lit(1).alias("windows")))
+    leaders = rows.where("id = first").select("id", "version", "start", "windows", "name")
+    groups = leaders.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name", F.ceil(F.col("n") / GROUP_SEGMENTS).cast("int").alias("groups"))
+    leaders = leaders.join(groups, "name").groupBy("id", "version").agg(F.collect_list(F.struct("start", "windows", "groups", "name")).alias("open"))
+    held = docs.select("id", "version", _packed(F.col("text")).alias("text")).join(leaders, ["id", "version"])
+    single = _window_rows(held, window).repartition("name", "part").sortWithinPartitions("name", "part", "id")
+    return copies.unionByName(single.mapInArrow(_seen_before, copies.schema))
 
 
 def _without(text: Column, stretches: Column, window: int) -> Column:
@@ -231,7 +284,7 @@ def _without(text: Column, stretches: Column, window: int) -> Column:
     def cut(texts: pa.Array, gone: pa.Array) -> pa.Array:
         kept, total, removed = [], [], []
         for i, t in enumerate(texts):
-            words = (t.as_py() or "").encode("utf-8", "surrogatepass").split()
+            words = _words(t.as_py())
             left = words
             if gone[i].is_valid:
                 own = gone[i].values
@@ -259,12 +312,13 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     count against each other; rows without an id stay whole and count for none.
     """
     source = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text")
+        F.col(id_col).alias("id"), F.hash(text_col).alias("version"), F.col(text_col).alias("text")
     )
-    marks = repeated_stretches(source, window).distinct().groupBy(F.col("id").alias("__id"), F.col("version").alias("__version")).agg(
+    marks = repeated_stretches(source, window).groupBy(F.col("id").alias("__id"), F.col("version").alias("__version")).agg(
         F.collect_list(F.struct("start", "windows")).alias("__gone")
     )
-    joined = docs.join(marks, (F.col(id_col) == F.col("__id")) & (F.xxhash64(text_col) == F.col("__version")), "left")
+    packed = docs.withColumn("__own", F.hash(text_col)).withColumn(text_col, _packed(F.col(text_col)))
+    joined = packed.join(marks, (F.col(id_col) == F.col("__id")) & (F.col("__own") == F.col("__version")), "left")
     joined = joined.withColumn("__cut", _without(F.col(text_col), F.col("__gone"), window))
     new = {text_col: F.col("__cut.text"), "n_words": F.col("__cut.n_words"), "n_removed": F.col("__cut.n_removed")}
     return joined.select(*[new.pop(c, F.col(c)).alias(c) for c in docs.columns], *[v.alias(k) for k, v in new.items()])
