@@ -19,7 +19,7 @@ def split_keep_inner(col: Column | str, sep: str) -> Column:
         raise ValueError("separator must be one character")
     c = F.col(col) if isinstance(col, str) else col
     pattern = re.escape(sep)
-    trimmed = F.regexp_replace(c, f"(?:{pattern})+$", "")
+    trimmed = F.rtrim(c, F.lit(sep))
     return (
         F.when(c.isNull(), F.lit(None))
         .when(c == F.lit(""), F.array(F.lit("")))

@@ -57,8 +57,8 @@ SQL_FUNCTIONS = [
     """CREATE OR REPLACE TEMPORARY FUNCTION split_parts(s STRING) RETURNS TABLE (pos INT, word STRING)
        RETURN SELECT CAST(pos AS INT) AS pos, col AS word FROM (SELECT posexplode(
          CASE WHEN s = '' THEN array('')
-              WHEN regexp_replace(s, '_+$', '') = '' THEN CAST(array() AS ARRAY<STRING>)
-              ELSE split(regexp_replace(s, '_+$', ''), '_', -1) END))""",
+              WHEN rtrim('_', s) = '' THEN CAST(array() AS ARRAY<STRING>)
+              ELSE split(rtrim('_', s), '_', -1) END))""",
 ]
 
 

@@ -39,8 +39,12 @@ def classify_lateness(
     delay_ms: int,
     lateness_ms: int,
     rows_per_bucket: int | None = None,
+    seen_before: int | None = None,
 ) -> DataFrame:
-    """Add ``_ws`` (window start, ms), ``_seen`` (M), ``_hi`` (M including this row) and ``status``."""
+    """Add ``_ws`` (window start, ms), ``_seen`` (M), ``_hi`` (M including this row) and ``status``.
+
+    ``seen_before`` is the highest event time of rows that arrived before all of ``df``.
+    """
     b = plan_buckets(df, order, rows_per_bucket)
     out = prefix_aggregate(
         df,
@@ -49,6 +53,8 @@ def classify_lateness(
         [Agg("_seen", "max", F.col(time_ms), inclusive=False), Agg("_hi", "max", F.col(time_ms))],
         b,
     )
+    if seen_before is not None:
+        out = out.withColumns({c: F.greatest(c, F.lit(seen_before)) for c in ("_seen", "_hi")})
     ws = window_start_ms(time_ms, size_ms)
     end = ws + F.lit(size_ms)
     wm = F.col("_seen") - F.lit(delay_ms)

@@ -28,39 +28,58 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 1 << 20
+MAX_QUANTILES = 64
 ROWS_PER_BUCKET_CONF = "spark.eventide.rowsPerBucket"
 _KINDS = ("sum", "count", "max", "min")
 
 
 @dataclass(frozen=True)
 class Buckets:
-    """Cuts an integral order column into ranges of equal width."""
+    """Cuts an integral order column into ranges that hold like numbers of rows.
+
+    ``starts`` are quantiles of the column; the stretch from one to the next is
+    cut into ranges of its own ``widths`` entry, numbered from ``firsts``.
+    """
 
     column: str
-    origin: int
-    width: int
+    starts: tuple[int, ...]
+    widths: tuple[int, ...]
+    firsts: tuple[int, ...]
 
     def expr(self) -> Column:
-        return F.expr(f"(`{self.column}` - ({self.origin})) div ({self.width})")
+        """The row's range as a number that rises with the column; null for null."""
+        return F.expr(self._search(0, len(self.starts)))
+
+    def _search(self, lo: int, hi: int) -> str:
+        if hi - lo == 1:
+            return f"(`{self.column}` - ({self.starts[lo]})) div ({self.widths[lo]}) + {self.firsts[lo]}"
+        mid = (lo + hi) // 2
+        return f"IF(`{self.column}` >= {self.starts[mid]}, {self._search(mid, hi)}, {self._search(lo, mid)})"
 
 
 def plan_buckets(df: DataFrame, column: str, rows_per_bucket: int | None = None) -> Buckets:
-    """Choose bucket bounds from the column's range and the row count.
+    """Choose range bounds from the column's approximate quantiles and the row count.
 
-    One small aggregate job (min, max, count of one column, partially
-    aggregated); three numbers reach the driver.  The target rows per bucket
+    One small aggregate job, partially aggregated; up to ``MAX_QUANTILES``
+    numbers reach the driver.  Quantiles keep the ranges even where values
+    bunch up, as behind a single stray timestamp.  The target rows per range
     comes from the argument, else the session setting
     ``spark.eventide.rowsPerBucket``, else ``ROWS_PER_BUCKET``.
     """
     if rows_per_bucket is None:
         rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(ROWS_PER_BUCKET)))
-    row = df.agg(F.min(column), F.max(column), F.count(column)).first()
+    cuts = [i / MAX_QUANTILES for i in range(1, MAX_QUANTILES)]
+    row = df.agg(F.min(column), F.max(column), F.count(column), F.percentile_approx(column, cuts, 16 * MAX_QUANTILES)).first()
     lo, hi, n = row[0], row[1], row[2]
     if not n:
-        return Buckets(column, 0, 1 << 62)
+        return Buckets(column, (0,), (1 << 62,), (0,))
     parts = max(1, -(-n // max(1, rows_per_bucket)))
-    width = max(1, (int(hi) - int(lo)) // parts + 1)
-    return Buckets(column, int(lo), width)
+    used = min(parts, MAX_QUANTILES)
+    starts = sorted({int(lo), *(int(row[3][i * MAX_QUANTILES // used - 1]) for i in range(1, used))})
+    each = -(-parts // used)
+    widths = [max(1, (end - start) // each + 1) for start, end in zip(starts, [*starts[1:], int(hi)])]
+    firsts = [i * (each + 1) for i in range(len(starts))]
+    return Buckets(column, tuple(starts), tuple(widths), tuple(firsts))
 
 
 @dataclass(frozen=True)
@@ -113,12 +132,16 @@ def prefix_aggregate(
 
     ``order`` must be a total order within a key whose first column is the
     bucket column.  All aggregates share one shuffle on ``(keys, bucket)``.
-    With ``keep_bucket`` the bucket column ``_bk`` stays in the output, so a
-    following scan over the same keys reuses the partitioning without a
-    new shuffle of the big side.
+    With ``keep_bucket`` the range and key columns (``_bk``, ``_part_...``) stay
+    in the output, so a following scan over the same keys reuses the
+    partitioning without a new shuffle of the big side.  Rows with a null key
+    form a group of their own.
     """
-    part = list(keys) + ["_bk"]
+    # One struct as the key: inside it, unlike in a plain join, null equals null.
+    part = "_part_" + "_".join(keys)
     d = df if "_bk" in df.columns else df.withColumn("_bk", buckets.expr())
+    if part not in d.columns:
+        d = d.withColumn(part, F.struct(*keys, "_bk"))
     for i, a in enumerate(aggs):
         d = d.withColumn(f"_a{i}", a.expr)
 
@@ -126,21 +149,21 @@ def prefix_aggregate(
     for i, a in enumerate(aggs):
         ordering = [F.col(c).desc() if a.reverse else F.col(c).asc() for c in order]
         upper = Window.currentRow if a.inclusive else -1
-        w = Window.partitionBy(*part).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, upper)
+        w = Window.partitionBy(part).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, upper)
         local_cols.append(_fn(a.kind)(f"_a{i}").over(w).alias(f"_l{i}"))
     local = d.select("*", *local_cols)
 
-    totals = d.groupBy(*part).agg(*[_fn(a.kind)(f"_a{i}").alias(f"_t{i}") for i, a in enumerate(aggs)])
+    totals = d.groupBy(part).agg(*[_fn(a.kind)(f"_a{i}").alias(f"_t{i}") for i, a in enumerate(aggs)])
     carry_cols = []
     for i, a in enumerate(aggs):
-        bk_order = F.col("_bk").desc() if a.reverse else F.col("_bk").asc()
-        w = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(bk_order)
+        range_no = F.col(part)["_bk"]
+        w = Window.partitionBy(*[F.col(part)[k] for k in keys]).orderBy(range_no.desc() if a.reverse else range_no.asc())
         w = w.rowsBetween(Window.unboundedPreceding, -1)
         carry_cols.append(_carry_fn(a.kind)(f"_t{i}").over(w).alias(f"_c{i}"))
-    carry = totals.select(*part, *carry_cols)
+    carry = totals.select(part, *carry_cols)
 
     joined = local.join(carry, on=part, how="inner")
-    base = [c for c in df.columns if c != "_bk"] + (["_bk"] if keep_bucket else [])
+    base = [c for c in df.columns if c != "_bk" and not c.startswith("_part_")] + (["_bk", part] if keep_bucket else [])
     return joined.select(
         *[F.col(c) for c in base],
         *[_combine(a.kind, F.col(f"_l{i}"), F.col(f"_c{i}")).alias(a.name) for i, a in enumerate(aggs)],
@@ -166,20 +189,3 @@ def neighbour_aggs(
     if next_name:
         out.append(Agg(next_name, "min", row, inclusive=False, reverse=True))
     return out
-
-
-def with_neighbours(
-    df: DataFrame,
-    keys: list[str],
-    order: list[str],
-    payload: list[str],
-    buckets: Buckets,
-    prev_name: str | None = "prev",
-    next_name: str | None = "next",
-) -> DataFrame:
-    """Attach the previous and/or next row of the same key as struct columns.
-
-    Null when there is no such row.  Rows are stitched across bucket edges, so
-    the result equals ``lag``/``lead`` over ``partitionBy(keys).orderBy(order)``.
-    """
-    return prefix_aggregate(df, keys, order, neighbour_aggs(order, payload, prev_name, next_name), buckets)

@@ -17,20 +17,21 @@ from eventide.sources.tables import stream_table
 from eventide.streaming import jobs
 
 
-def _drain(df: DataFrame, mode: str = "append") -> str:
+def _drain(df: DataFrame, mode: str = "append") -> DataFrame:
+    """What the stream delivers until its input is drained, read back."""
     spark = df.sparkSession
     out, ckpt = fresh_path(spark, "stream-out"), fresh_path(spark, "stream-ckpt")
     q = (df.writeStream.format("parquet").outputMode(mode).option("path", out)
          .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
     jobs.run_available(q)
-    return out
+    return spark.read.schema(df.schema).parquet(out)
 
 
 def line_stream_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text lines read as a stream from the start, each delivered once."""
     ensure_utc(spark)
     lines = stream_table(spark, base_dir, "text_lines").select("seq", "value")
-    return spark.read.parquet(_drain(lines)).select("seq", "value")
+    return _drain(lines)
 
 
 def streaming_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def streaming_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     ensure_utc(spark)
     counts = jobs.window_counts(stream_table(spark, base_dir, "sensor_readings"), "id", "ts", "5 minutes", "3 minutes")
-    return spark.read.parquet(_drain(counts))
+    return _drain(counts)
 
 
 def streaming_late_tagging(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import warnings
 
 from pyspark.sql import SparkSession
 
@@ -18,13 +19,20 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "eventide", conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's settings applied."""
+def build_session(master: str | None = None, app_name: str = "eventide", conf: dict | None = None,
+                  persistent_catalog: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the library's settings applied.
+
+    With ``persistent_catalog`` databases and tables are kept in the Hive
+    metastore that the cluster's configuration names.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for k, v in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(k, v)
+    if persistent_catalog:
+        builder = builder.enableHiveSupport()
     return builder.getOrCreate()
 
 
@@ -50,6 +58,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not path and spark.sparkContext.master.startswith("local"):
         # Single-machine mode: the local disk is the shared storage.
         path = tempfile.mkdtemp(prefix="eventide-")
+        warnings.warn(f"spark.checkpoint.dir is not set; this local session uses {path}", stacklevel=2)
         spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")

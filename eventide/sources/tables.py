@@ -49,10 +49,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The same log read as an unbounded stream of files in its folder."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(base_dir)
-    )
+    """The same log read as an unbounded stream, whether it is one file or a folder of files."""
+    stream = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
+    # As a pattern, since a stream takes a plain path for a folder only.
+    return stream.parquet(table_path(base_dir, name)[:-1] + "[t]")

@@ -14,9 +14,11 @@ neither loses nor repeats output.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,29 +37,35 @@ def file_stream(spark: SparkSession, folder: str, table: str, max_files_per_trig
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
 
 
-def line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1, start: str = "earliest",
+def line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1, start: str | dt.datetime = "earliest",
                 servers: str | None = None, topic: str | None = None) -> DataFrame:
-    """Text lines as a stream: from a message topic (earliest or latest offset) or a file folder.
+    """Text lines as a stream: from a message topic or from a folder of files.
 
-    A file folder is always read from its first file; ``start='latest'``
-    needs a topic.
+    ``start`` is ``earliest`` or ``latest``.  A folder has no offsets, so
+    ``latest`` leaves out files written before now; to resume such a stream
+    later, pass the time of its first start instead.
     """
     if servers:
         return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
                 .option("subscribe", topic).option("startingOffsets", start).load()
                 .select(F.col("value").cast("string").alias("value")))
-    if start != "earliest":
-        raise ValueError("a file folder stream starts at its first file; use a topic for 'latest'")
-    return file_stream(spark, folder, "text_lines", max_files_per_trigger)
+    lines = file_stream(spark, folder, "text_lines", max_files_per_trigger)
+    if start == "earliest":
+        return lines
+    since = dt.datetime.now(dt.timezone.utc) if start == "latest" else start
+    return lines.where(F.col("_metadata.file_modification_time") > F.lit(since))
 
 
-def run_available(query: StreamingQuery, timeout_s: float = 300) -> None:
-    """Wait for an ``availableNow`` query to drain its input, then make sure it stopped."""
-    try:
-        query.awaitTermination(timeout_s)
-    finally:
-        if query.isActive:
-            query.stop()
+def run_available(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait until an ``availableNow`` query has drained its input.
+
+    There is no time limit unless the caller sets one; if it runs out, the
+    query is stopped and ``TimeoutError`` raised, since its output is incomplete.
+    """
+    done = query.awaitTermination(timeout_s) if timeout_s is not None else query.awaitTermination() or True
+    if not done:
+        query.stop()
+        raise TimeoutError(f"the stream was not drained within {timeout_s} s")
     if query.exception() is not None:
         raise query.exception()
 
@@ -143,6 +151,17 @@ def running_level_sums(readings: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- late-data tagging
 
 
+def _highest_before(spark: SparkSession, state_dir: str, batch_id: int) -> int | None:
+    """The highest event time of all earlier micro-batches, as the last one left it."""
+    try:
+        row = spark.read.schema("max_ts bigint").parquet(f"{state_dir}/batch={batch_id - 1}").first()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":  # nothing was kept before the first batch
+            raise
+        return None
+    return row and row[0]
+
+
 def tag_late_rows(spark: SparkSession, readings: DataFrame, out_dir: str, checkpoint: str,
                   size_ms: int = 300_000, delay_ms: int = 180_000, lateness_ms: int = 120_000,
                   trigger_available_now: bool = True) -> StreamingQuery:
@@ -159,18 +178,9 @@ def tag_late_rows(spark: SparkSession, readings: DataFrame, out_dir: str, checkp
     state_dir = f"{checkpoint}/max_ts"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prior = None
-        try:
-            prev = spark.read.parquet(state_dir).where(F.col("batch") < batch_id)
-            prior = prev.agg(F.max("max_ts")).first()[0]
-        except Exception as e:  # no state before the first batch
-            if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
-                raise
+        prior = _highest_before(spark, state_dir, batch_id)
         rows = batch.select("seq", "id", "ts", "vc")
-        if prior is not None:
-            seed = spark.createDataFrame([(-1, None, int(prior), None)], "seq bigint, id string, ts bigint, vc int")
-            rows = rows.unionByName(seed)
-        tagged = lateness.classify_lateness(rows, "seq", "ts", size_ms, delay_ms, lateness_ms).where(F.col("seq") != -1)
+        tagged = lateness.classify_lateness(rows, "seq", "ts", size_ms, delay_ms, lateness_ms, seen_before=prior)
         out = tagged.select("seq", "id", "ts", "vc", epoch_ms_timestamp("_ws").alias("window_start"), "status")
         out = out.withColumn("batch", F.lit(batch_id)).persist()
         try:
