@@ -12,34 +12,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.running import running
 from eventide.operators.scan import Agg, plan_buckets, prefix_aggregate
 
 
-def occurrence(df: DataFrame, key: str, order: str, name: str = "_k", rows_per_bucket: int | None = None) -> DataFrame:
-    """Number the rows of each key 1, 2, 3, ... in ``order``."""
-    return running(df, [key], [order], [Agg(name, "count", F.lit(1))], rows_per_bucket=rows_per_bucket)
-
-
-def pair_by_occurrence(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    left_order: str,
-    right_order: str,
-    rows_per_bucket: int | None = None,
-) -> DataFrame:
+def pair_by_occurrence(left: DataFrame, right: DataFrame, key: str, left_order: str, right_order: str) -> DataFrame:
     """Join the k-th ``left`` row of each key with the k-th ``right`` row of the same key.
 
-    Extra rows on either side stay unmatched.  The join key ``(key, k)`` is
-    unique per side, so the join spreads evenly even when a key repeats a lot.
+    Extra rows on either side stay unmatched.  For keys such as transaction
+    ids, which hold a few rows each: the rows of a key are numbered in one
+    task, and the join uses the same partitioning.
     """
-    lk = occurrence(left, key, left_order, rows_per_bucket=rows_per_bucket)
-    rk = occurrence(right, key, right_order, rows_per_bucket=rows_per_bucket)
-    return lk.join(rk, [key, "_k"], "inner").drop("_k")
+    number = lambda order: F.row_number().over(Window.partitionBy(key).orderBy(order))
+    return left.withColumn("_k", number(left_order)).join(right.withColumn("_k", number(right_order)), [key, "_k"]).drop("_k")
 
 
 def latest_before(

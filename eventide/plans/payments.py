@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import epoch_ms_timestamp, window_start_ms
 from eventide.operators.joins import pair_by_occurrence
 from eventide.operators.patterns import band_pairs
 from eventide.operators.running import running
-from eventide.operators.scan import Agg, neighbour_aggs
+from eventide.operators.scan import Agg
 from eventide.plans.common import load
 
 ORDER_LIMIT_S = 900
@@ -65,7 +65,8 @@ def _order_outcomes(spark: SparkSession, base_dir: str, limit_s: int = ORDER_LIM
     nothing when the next event is another kind within the limit, otherwise a
     timeout (also when no event follows before the end of input)."""
     log = load(spark, base_dir, "order_log").select("order_id", "seq", "event_type", "event_time")
-    nxt = running(log, ["order_id"], ["event_time", "seq"], neighbour_aggs(["event_time", "seq"], ["event_type"], None, "next"))
+    following = Window.partitionBy("order_id").orderBy("event_time", "seq")  # an order has a few events
+    nxt = log.withColumn("next", F.lead(F.struct("event_time", "seq", "event_type")).over(following))
     creates = nxt.where(F.col("event_type") == "create")
     within = F.col("next").isNotNull() & (F.col("next.event_time") - F.col("event_time") < limit_s)
     status = F.when(within & (F.col("next.event_type") == "pay"), F.lit("paid")).when(~within, F.lit("timeout"))

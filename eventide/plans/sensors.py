@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.records import parse_reading_lines, reading_csv, reading_json, from_reading_csv, from_reading_json
+from eventide.functions.records import parse_reading_lines, reading_json
 from eventide.functions.time import epoch_ms_timestamp, epoch_ms_to_second, timestamp_to_us
 from eventide.operators import lateness, running as run
 from eventide.operators.joins import latest_before
@@ -376,20 +376,6 @@ def sensor_json_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return _readings(spark, base_dir).select("seq", reading_json().alias("value"))
 
 
-def json_topic_group_sum(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Level sum per sensor from JSON messages parsed with a fixed schema."""
-    msgs = _readings(spark, base_dir).select(reading_json().alias("value"))
-    parsed = msgs.select(from_reading_json("value").alias("r")).select("r.*")
-    return parsed.groupBy("id").agg(F.sum(F.col("vc").cast("long")).alias("vc_sum"))
-
-
-def sensor_topic_filtered_copy(spark: SparkSession, base_dir: str, sensor: str = HOT_SENSOR) -> DataFrame:
-    """One sensor's CSV messages copied to another topic as CSV messages."""
-    msgs = _readings(spark, base_dir).select(reading_csv().alias("value"))
-    parsed = msgs.select(from_reading_csv("value").alias("r")).select("r.*")
-    return parsed.where(F.col("id") == F.lit(sensor)).select(reading_csv().alias("value"))
-
-
 def latest_reading_per_sensor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Key-value contents: per sensor the JSON of its last-arrived reading."""
     from eventide.sinks.writers import latest_per_key

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.records import reading_csv, reading_json
+from eventide.plans.sensors import HOT_SENSOR
 from eventide.session import ensure_utc, fresh_path
 from eventide.sources.tables import stream_table
 from eventide.streaming import jobs
@@ -51,3 +53,18 @@ def streaming_late_tagging(spark: SparkSession, base_dir: str) -> DataFrame:
     out, ckpt = fresh_path(spark, "late-out"), fresh_path(spark, "late-ckpt")
     jobs.run_available(jobs.tag_late_rows(spark, stream_table(spark, base_dir, "sensor_readings"), out, ckpt))
     return spark.read.parquet(f"{out}/tagged").select("seq", "id", "window_start", F.col("status"))
+
+
+def json_topic_group_sum(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Level sum per sensor, kept up to date from a stream of JSON messages; the final sums."""
+    ensure_utc(spark)
+    sums = jobs.topic_level_sums(stream_table(spark, base_dir, "sensor_readings").select(reading_json().alias("value")))
+    out = fresh_path(spark, "sums-out")
+    jobs.run_available(jobs.keep_updates(sums, out, fresh_path(spark, "sums-ckpt")))
+    return jobs.latest_updates(spark, out, sums.schema, ["id"])
+
+
+def sensor_topic_filtered_copy(spark: SparkSession, base_dir: str, sensor: str = HOT_SENSOR) -> DataFrame:
+    """One sensor's CSV messages copied from one topic to another; what the other topic then holds."""
+    ensure_utc(spark)
+    return _drain(jobs.topic_copy(stream_table(spark, base_dir, "sensor_readings").select(reading_csv().alias("value")), sensor))

@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StructField, StructType
 
+from eventide.functions.records import from_reading_csv, from_reading_json, reading_csv
 from eventide.functions.text import explode_tokens
 from eventide.functions.time import epoch_ms_timestamp
 from eventide.operators import lateness
@@ -102,6 +104,35 @@ def filtered_copy(stream: DataFrame, column: str, value: str) -> DataFrame:
     return stream.where(F.col(column) == F.lit(value))
 
 
+def topic_level_sums(messages: DataFrame) -> DataFrame:
+    """Level sum per sensor from JSON messages, for ``update`` mode; null while no message has a level."""
+    parsed = messages.select(from_reading_json("value").alias("r")).select("r.*")
+    return parsed.groupBy("id").agg(F.sum(F.col("vc").cast("long")).alias("vc_sum"))
+
+
+def topic_copy(messages: DataFrame, sensor: str) -> DataFrame:
+    """One sensor's CSV messages as messages for another topic."""
+    parsed = messages.select(from_reading_csv("value").alias("r")).select("r.*")
+    return parsed.where(F.col("id") == F.lit(sensor)).select(reading_csv().alias("value"))
+
+
+def keep_updates(updates: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
+    """Write what an aggregation changes, a folder per micro-batch; a replayed batch replaces its own."""
+
+    def save(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+
+    writer = updates.writeStream.outputMode("update").foreachBatch(save).option("checkpointLocation", checkpoint)
+    return writer.trigger(availableNow=True).start()
+
+
+def latest_updates(spark: SparkSession, out_dir: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """The last value of each key among the updates that ``keep_updates`` wrote."""
+    rows = spark.read.schema(StructType([*schema.fields, StructField("batch", LongType())])).parquet(out_dir)
+    last = rows.groupBy(*keys).agg(F.max_by(F.struct(*schema.names), "batch").alias("last"))
+    return last.select("last.*")
+
+
 # ---------------------------------------------------------------- keyed running state
 
 
