@@ -27,7 +27,7 @@ from eventide.llm.storage import settle
 ROUNDS = 2
 LONGEST = 16  # words that one symbol stands for at most
 BATCH_WORDS = 1 << 19  # words that are shortened together
-GROUP_SEGMENTS = 256  # differing segments whose windows are compared in one group, about
+GROUP_SEGMENTS = 1 << 14  # differing segments whose windows are compared in one group, about
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -117,7 +117,8 @@ def segments(words: np.ndarray, ends: np.ndarray, window: int) -> tuple[np.ndarr
 
     A window's symbol is the smallest-named one that words within the window
     alone decided on, so that equal windows have equal symbols.  A window
-    without any, as in very long runs, is a segment named by its own words.
+    without any, as in very long runs, is named by its own words, and forms a
+    segment with equal ones next to it.
     """
     s = shorten(words, ends)
     inside = np.ones(len(words), bool)
@@ -130,10 +131,12 @@ def segments(words: np.ndarray, ends: np.ndarray, window: int) -> tuple[np.ndarr
     found = first <= last
     symbol = np.full(len(at), -1)
     symbol[found] = _least_between(s.name, first[found], last[found])
-    new = np.flatnonzero(np.concatenate([[True], (symbol[1:] != symbol[:-1]) | ~found[1:] | (at[1:] != at[:-1] + 1)]))
+    hashes, alone = Hashes(words), np.zeros(len(at), np.uint64)
+    alone[~found] = hashes.of(at[~found], at[~found] + window)
+    new = np.flatnonzero(np.concatenate([[True], (symbol[1:] != symbol[:-1]) | (alone[1:] != alone[:-1]) | (at[1:] != at[:-1] + 1)]))
     count = np.diff(np.append(new, len(at)))
     start, symbol = at[new], symbol[new]
-    content = Hashes(words).of(start, start + count + window - 1)
+    content = hashes.of(start, start + np.where(symbol < 0, 1, count) + window - 1)
     return np.where(symbol < 0, _mix(content), s.name[symbol]), content, start, count
 
 
@@ -268,10 +271,11 @@ def repeated_stretches(docs: DataFrame, window: int) -> DataFrame:
     shared = rows.groupBy("name").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("name")
     rows = settle(rows.join(shared, "name"), "shared-segments")
     firsts = rows.groupBy("name", "content").agg(F.min("id").alias("first"))
-    rows = rows.join(firsts, ["name", "content"])
-    copies = rows.where("id > first").select("id", "version", "start", "windows")
+    judged = rows.join(firsts, ["name", "content"]).select("id", "version", "start", "windows", "name", (F.col("id") > F.col("first")).alias("copy"))
+    judged = settle(judged, "judged-segments")
+    copies = judged.where("copy").select("id", "version", "start", "windows")
     # The first holder of a segment stands for all its copies where segments differ.
-    leaders = rows.where("id = first").select("id", "version", "start", "windows", "name")
+    leaders = judged.where("NOT copy").drop("copy")
     groups = leaders.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name", F.ceil(F.col("n") / GROUP_SEGMENTS).cast("int").alias("groups"))
     leaders = leaders.join(groups, "name").groupBy("id", "version").agg(F.collect_list(F.struct("start", "windows", "groups", "name")).alias("open"))
     held = docs.select("id", "version", _packed(F.col("text")).alias("text")).join(leaders, ["id", "version"])
