@@ -102,6 +102,15 @@ def delivered(spark: SparkSession, out_dir: str, output: str) -> DataFrame:
     return spark.read.schema(schema).parquet(out_dir).where("kind = 'out'").drop("kind", "batch")
 
 
+def last_states(spark: SparkSession, out_dir: str, keys: str) -> DataFrame:
+    """(``keys`` as declared, state as JSON text): what each key was left with by the last micro-batch."""
+    schema = StructType.fromDDL(keys)
+    stored = StructType([*[StructField(f"_key_{f.name}", f.dataType) for f in schema], *StructType.fromDDL("_state string, batch bigint, kind string")])
+    rows = spark.read.schema(stored).parquet(out_dir).where("kind = 'state'")
+    last = rows.agg(F.max("batch")).first()[0]
+    return rows.where(F.col("batch") == F.lit(last)).select(*[F.col(f"_key_{f.name}").alias(f.name) for f in schema], F.col("_state").alias("state"))
+
+
 # ---------------------------------------------------------------- steps: rows have seq, id, ts and vc (never null)
 
 JUMP_OUT = "seq bigint, id string, vc int, prev_vc int, jump int"
@@ -163,3 +172,20 @@ def pair_up(state: dict | None, rows: pd.DataFrame) -> tuple[dict, pd.DataFrame]
             (pay_seq, pay_time, order), (seq, time, channel) = waiting["pay"].pop(0), waiting["receipt"].pop(0)
             out.append((order, r.tx_id, pay_seq, seq, pay_time, time, channel))
     return waiting, pd.DataFrame(out, columns=[c.split()[0] for c in PAIR_OUT.split(", ")])
+
+
+EPISODE = "start_seq bigint, start_time timestamp, end_seq bigint, end_time timestamp, peak int, readings bigint"
+
+
+def high_water(state: dict | None, rows: pd.DataFrame, start: int = 75, clear: int = 60) -> tuple[dict | None, pd.DataFrame]:
+    """Episodes from a level of ``start`` or more to the first one under ``clear``; ``state`` is the open one."""
+    out = []
+    for seq, key, time, vc in zip(rows["seq"].tolist(), rows["id"], rows["arrival_time"], rows["vc"].tolist()):
+        if state and vc < clear:
+            out.append(state | {"id": key, "start_time": pd.Timestamp(state["start_time"]), "end_seq": seq, "end_time": time})
+            state = None
+        elif state:
+            state = state | {"peak": max(state["peak"], vc), "readings": state["readings"] + 1}
+        elif vc >= start:
+            state = {"start_seq": seq, "start_time": str(time), "peak": vc, "readings": 1}
+    return state, pd.DataFrame(out)
