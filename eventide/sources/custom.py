@@ -8,12 +8,16 @@ executors and yields Arrow batches.
 
 from __future__ import annotations
 
-import glob
-import os
-
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 
+def open_store(path: str):
+    """(file system, path in it) of a local path or a URI of any store that pyarrow reaches."""
+    from pyarrow import fs
+
+    return fs.FileSystem.from_uri(path.removeprefix("file:").replace("///", "/", 1) if path.startswith("file:") else path)
+
+
 class RowGroupPartition(InputPartition):
     def __init__(self, path: str, row_group: int):
         super().__init__((path, row_group))
@@ -28,18 +32,20 @@ class RowGroupReader(DataSourceReader):
 
     def partitions(self):
         import pyarrow.parquet as pq
+        from pyarrow import fs
 
-        files = sorted(glob.glob(os.path.join(self.path, "*.parquet"))) if os.path.isdir(self.path) else [self.path]
-        parts = []
-        for f in files:
-            for g in range(pq.ParquetFile(f).num_row_groups):
-                parts.append(RowGroupPartition(f, g))
-        return parts
+        store, path = open_store(self.path)
+        files = [path]
+        if store.get_file_info(path).type == fs.FileType.Directory:
+            found = store.get_file_info(fs.FileSelector(path, recursive=True))
+            files = sorted(f.path for f in found if f.path.endswith(".parquet") and f.type == fs.FileType.File)
+        return [RowGroupPartition(f, g) for f in files for g in range(pq.ParquetFile(f, filesystem=store).num_row_groups)]
 
     def read(self, partition: RowGroupPartition):
         import pyarrow.parquet as pq
 
-        table = pq.ParquetFile(partition.path).read_row_group(partition.row_group, columns=self.columns)
+        store, _ = open_store(self.path)
+        table = pq.ParquetFile(partition.path, filesystem=store).read_row_group(partition.row_group, columns=self.columns)
         yield from table.to_batches()
 
 
