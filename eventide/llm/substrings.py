@@ -315,14 +315,16 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     of these names.  A null text has no words.  Rows that share an id don't
     count against each other; rows without an id stay whole and count for none.
     """
-    source = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.hash(text_col).alias("version"), F.col(text_col).alias("text")
-    )
+    # Rows are told apart by their id, and by a hash of their text only where an id repeats.
+    repeated = settle(docs.groupBy(F.col(id_col).alias("__id")).agg(F.count("*").alias("n")).where("n > 1").select("__id"), "repeated-ids")
+    own = F.when(F.col("__id").isNotNull(), F.hash(text_col)).otherwise(0).alias("__own")
+    docs, columns = docs.join(repeated, F.col(id_col) == F.col("__id"), "left").select(*docs.columns, own), docs.columns
+    source = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col("__own").alias("version"), F.col(text_col).alias("text"))
     marks = repeated_stretches(source, window).groupBy(F.col("id").alias("__id"), F.col("version").alias("__version")).agg(
         F.collect_list(F.struct("start", "windows")).alias("__gone")
     )
-    packed = docs.withColumn("__own", F.hash(text_col)).withColumn(text_col, _packed(F.col(text_col)))
+    packed = docs.withColumn(text_col, _packed(F.col(text_col)))
     joined = packed.join(marks, (F.col(id_col) == F.col("__id")) & (F.col("__own") == F.col("__version")), "left")
     joined = joined.withColumn("__cut", _without(F.col(text_col), F.col("__gone"), window))
     new = {text_col: F.col("__cut.text"), "n_words": F.col("__cut.n_words"), "n_removed": F.col("__cut.n_removed")}
-    return joined.select(*[new.pop(c, F.col(c)).alias(c) for c in docs.columns], *[v.alias(k) for k, v in new.items()])
+    return joined.select(*[new.pop(c, F.col(c)).alias(c) for c in columns], *[v.alias(k) for k, v in new.items()])
