@@ -26,7 +26,7 @@ from eventide.llm.storage import settle
 
 ROUNDS = 2
 LONGEST = 16  # words that one symbol stands for at most
-BATCH_WORDS = 1 << 19  # words that are shortened together
+BATCH_WORDS = 1 << 18  # words that are shortened together
 GROUP_SEGMENTS = 1 << 14  # differing segments whose windows are compared in one group, about
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
