@@ -20,6 +20,8 @@ DICTIONARY = (
     "data|table|index|value|number|string|public|private|secret|token|password|key|http|www|com|org|lib|bin|home|build|release|"
     "version|image|small|large|first|last|date|time|page|order|item|group|model|service|the|and|for|with|from|xxx|abc|123"
 )
+NEAR = 64  # characters next to a string that may name it
+START, END, PART = "\x01", "\x02", "\x03"
 FEATURES = ["length", "digits", "transitions", "variety", "coverage", "near_secret", "near_digest", "assigned", "test_path"]
 
 
@@ -79,29 +81,63 @@ def train(findings: DataFrame, trees: int = 30, depth: int = 8) -> RandomForestC
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = None) -> DataFrame:
-    """(id, word, candidate, before, after, path) for each string that has a key's form.
-
-    ``word`` is the number of the white-space-separated word that holds it, from
-    0; a word gives its first such string.  ``before`` has up to two words
-    before and what stands before the string within its word.
+    """(id, path, word, place, candidate, before, after) for each string that has a key's form.
+
+    ``word`` is the number of the white-space-separated word that holds it and
+    ``place`` its number among such strings of the word, both from 0.
+    ``before`` is what names the string: the text since the string before it in
+    the word, or since an earlier one where only signs part them, as in lists.
+    At the start of a word the two words before belong to it too, and the last
+    string of a word has the next word as ``after``.  Of each such piece the
+    ``NEAR`` characters next to the string count, so that long words without
+    blanks, as in minified files, take no more than their length.
     """
 
-    def hits(words: Column) -> Column:
+    def holders(words: Column) -> Column:
         def at(w: Column, i: Column) -> Column:
-            found = F.regexp_extract(w, CANDIDATE, 0)
-            head = F.call_function("substring_index", w, found, F.lit(1))
-            before = F.concat_ws(" ", F.get(words, i - 2), F.get(words, i - 1), head)
-            return F.struct(i.alias("word"), found.alias("candidate"), before.alias("before"), F.get(words, i + 1).alias("after"))
+            ahead = F.concat_ws(" ", *[F.right(F.get(words, i - k), F.lit(NEAR)) for k in (2, 1)])
+            behind = F.left(F.get(words, i + 1), F.lit(NEAR))
+            return F.struct(i.alias("word"), w.alias("whole"), ahead.alias("ahead"), behind.alias("behind"))
 
         return F.filter(F.transform(words, lambda w, i: F.when(w.rlike(CANDIDATE), at(w, i))), lambda x: x.isNotNull())
 
+    def strings(part: Column, k: Column) -> Column:
+        def of(pieces: Column) -> Column:
+            def at(x: Column, j: Column) -> Column:
+                last = F.get(pieces, j)
+                signs = F.call_function("substring_index", last, F.lit(END), F.lit(-1))
+                name = F.when((j == 0) | signs.rlike("[=:]"), F.right(F.translate(last, END, ""), F.lit(NEAR)))
+                listed = F.concat(F.right(F.get(pieces, F.lit(0)), F.lit(NEAR)), F.right(signs, F.lit(NEAR)))
+                found = F.call_function("substring_index", x, F.lit(END), F.lit(1))
+                return F.struct(found.alias("candidate"), F.coalesce(name, listed).alias("head"), (k == 0).alias("leads"))
+
+            return F.transform(F.slice(pieces, 2, F.size(pieces)), at)
+
+        return once(F.split(part, START), of)
+
     held = docs.where(F.col(text_col).rlike(CANDIDATE))
     path = F.col(path_col).cast("string") if path_col else F.lit(None).cast("string")
-    return held.select(F.col(id_col).alias("id"), path.alias("path"), F.explode(once(words_of(F.col(text_col)), hits)).alias("hit")).select("id", "path", "hit.*")
+    words = held.select(F.col(id_col).alias("id"), path.alias("path"), F.explode(once(words_of(F.col(text_col)), holders)).alias("hit")).select("id", "path", "hit.*")
+
+    # Strings are put between START and END; a PART begins where letters follow a string.
+    marked = F.regexp_replace(F.translate("whole", START + END + PART, "   "), CANDIDATE, f"{START}$0{END}")
+    parts = F.split(F.regexp_replace(marked, rf"{END}(?=[^{START}\p{{L}}]*\p{{L}})", END + PART), PART)
+    found = words.select(
+        "id", "path", "word", "ahead", "behind", F.regexp_count("whole", F.lit(CANDIDATE)).alias("strings"),
+        F.posexplode(F.flatten(F.transform(parts, strings))).alias("place", "hit"),
+    )
+    return found.select(
+        "id", "path", "word", "place", "hit.candidate",
+        F.when(F.col("hit.leads"), F.concat_ws(" ", F.when(F.col("ahead") != "", F.col("ahead")), "hit.head")).otherwise(F.col("hit.head")).alias("before"),
+        F.when(F.col("place") == F.col("strings") - 1, F.col("behind")).alias("after"),
+    )
 
 
 def scan(docs: DataFrame, model: RandomForestClassificationModel, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = None, min_probability: float = 0.5) -> DataFrame:
-    """One row for each string that has a key's form: id, ``word``, ``redacted``, ``digest``, ``probability``, ``is_secret``.
+    """One row for each string that has a key's form.
+
+    Columns: id, ``word``, ``place`` (among the strings of the word),
+    ``redacted``, ``digest``, ``probability`` and ``is_secret``.
 
     The string itself is not returned, only its first four characters, its
     length and its SHA-256, which tells repeated findings.  Null and empty
@@ -110,6 +146,6 @@ def scan(docs: DataFrame, model: RandomForestClassificationModel, id_col: str =
     found = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(describe(candidates(docs, id_col, text_col, path_col)))
     scored = model.transform(found).withColumn("p", vector_to_array("probability")[1])
     return scored.select(
-        F.col("id").alias(id_col), "word", F.concat(F.left("candidate", F.lit(4)), F.lit("... "), F.char_length("candidate").cast("string")).alias("redacted"),
+        F.col("id").alias(id_col), "word", "place", F.concat(F.left("candidate", F.lit(4)), F.lit("... "), F.char_length("candidate").cast("string")).alias("redacted"),
         F.sha2("candidate", 256).alias("digest"), F.col("p").alias("probability"), (F.col("p") >= min_probability).alias("is_secret"),
     )

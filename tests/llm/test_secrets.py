@@ -30,6 +30,18 @@ def test_findings_in_texts(model, make_docs):
     assert rows[1].redacted == "9f86... 40" and rows[1].word == 5
 
 
+def test_each_string_of_a_word_is_judged_by_its_own_name(model, make_docs):
+    other = KEY[::-1]
+    docs = make_docs([
+        (1, f"https://example.com/api/v1/orders?token={KEY}"), (2, f'{{"commit":"{other}","token":"{KEY}"}}'),
+        (3, f'{{"token":"{KEY}","commit":"{other}"}}'), (4, f'tokens=["{KEY}","{other}"]'), (5, f'{{"id":7,"api_key":"{KEY}"}},' * 3000),
+    ])
+    rows = scan(docs, model).orderBy("doc_id", "word", "place").collect()
+    found = {i: [r.is_secret for r in rows if r.doc_id == i] for i in range(1, 6)}
+    assert found == {1: [False, True], 2: [False, True], 3: [True, False], 4: [True, True], 5: [True] * 3000}
+    assert [r.place for r in rows if r.doc_id == 5] == list(range(3000))
+
+
 def test_odd_rows(model, odd_docs, make_docs):
     assert scan(odd_docs, model).count() == 0
     assert scan(make_docs([]), model).count() == 0
