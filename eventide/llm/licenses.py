@@ -9,19 +9,26 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.storage import settle
+from eventide.llm.texts import once, words_of
+
 UNKNOWN = "unknown"
-# A paragraph is looked at if it holds one of these.
+# A line is looked at if it holds one of these, or begins one that the next line ends.
 NOTICE = r"(?i)licen[sc]|hereby granted|copyright|rights reserved|public domain|redistribut"
+WRAPPED = "(?i)" + "|".join(rf"{a}[^\p{{L}}\n]*\n[^\p{{L}}]*{b}" for a, b in (("hereby", "granted"), ("rights", "reserved"), ("public", "domain")))
+LONG_LINE = r"^\s*+(?:\S++\s++){32}\S"
+SENTENCE = r"\S++(?:(?<![.!?])\s++\S++){0,23}"  # or 24 words of a longer one
+AROUND = 36  # words of the paragraph before and after a line that may belong to its notice
 
 # Usual wordings of the notices of each licence family.
 TEMPLATES: dict[str, list[str]] = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "This project is released under the Apache 2.0 license"],
     "MIT": ["Released under the MIT License", "Licensed under the MIT license", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "BSD": ["Licensed under the BSD 3-Clause License", "Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3", "Licensed under the GPLv3"],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2", "Licensed under the GPLv2"],
-    "LGPL": ["Licensed under the GNU Lesser General Public License", "Released under the LGPL license"],
-    "AGPL": ["Licensed under the GNU Affero General Public License", "Released under the AGPL license"],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3", "Licensed under the GPLv3", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2", "Licensed under the GPLv2", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License"],
+    "LGPL": ["Licensed under the GNU Lesser General Public License", "Released under the LGPL license", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License"],
+    "AGPL": ["Licensed under the GNU Affero General Public License", "Released under the AGPL license", "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Licensed under the MPL 2.0"],
     "CC-BY": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA": ["Licensed under CC BY-SA 4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
@@ -29,6 +36,9 @@ TEMPLATES: dict[str, list[str]] = {
     "public domain": ["This work is dedicated to the public domain", "Released into the public domain under CC0"],
     "all rights reserved": ["All rights reserved", "Copyright 2020 Example Ltd. All rights reserved"],
 }
+# What tells the GNU licences apart, whose notices share most of their words.
+_VERSION = r"(?is)^(?!.*(lesser|library general|affero|lgpl|agpl)).*(version|v|gpl)\W*"
+TELLING = {"GPL-3.0": _VERSION + "3", "GPL-2.0": _VERSION + "2", "LGPL": "(?i)lesser|library general|lgpl", "AGPL": "(?i)affero|agpl"}
 # Made-up sentences that use the same words but grant nothing.
 ORDINARY = [
     "She lost her driving licence on the way to the station", "The bar needs a licence to sell wine after ten",
@@ -114,26 +124,72 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
+def _lines(text: Column) -> Column:
+    """The (line, notice, before, after) of a text that speak of licences; long lines are taken by sentence."""
+    cut = lambda x: F.when(x.rlike(LONG_LINE), F.regexp_extract_all(x, F.lit(SENTENCE), F.lit(0))).otherwise(F.array(x))
+    parts = F.flatten(F.transform(F.split(text, "\n"), lambda x, i: F.transform(cut(x), lambda y: F.struct(i.alias("line"), y.alias("notice")))))
+    # Lines without letters and digits part paragraphs, also within comments.
+    joined = lambda some: F.array_join(F.transform(some, lambda p: F.when(p["notice"].rlike(r"[\p{L}\p{N}]"), p["notice"]).otherwise("\x01")), " ")
+    paragraph = lambda some, side: words_of(F.call_function("substring_index", joined(some), F.lit("\x01"), F.lit(side)))
+
+    def held(all_parts: Column) -> Column:
+        def at(p: Column, i: Column) -> Column:
+            before = paragraph(F.slice(all_parts, F.greatest(i - AROUND + 1, F.lit(1)), F.least(i, F.lit(AROUND))), -1)
+            before = once(before, lambda w: F.slice(w, F.greatest(F.size(w) - AROUND + 1, F.lit(1)), AROUND))
+            after = F.slice(paragraph(F.slice(all_parts, i + 2, F.lit(AROUND)), 1), 1, AROUND)
+            speaks = p["notice"].rlike(NOTICE) | F.concat_ws("\n", p["notice"], F.get(all_parts, i + 1)["notice"]).rlike(WRAPPED)
+            return F.when(speaks, F.struct(p["line"].alias("line"), p["notice"].alias("notice"), before.alias("before"), after.alias("after")))
+
+        return F.filter(F.transform(all_parts, at), lambda x: x.isNotNull())
+
+    return once(parts, held)
+
+
 def license_notices(docs: DataFrame, model: LicenseModel, id_col: str = "doc_id", text_col: str = "text", min_overlap: float = 0.6) -> DataFrame:
     """One row for each line of a text that speaks of licences or copyright.
 
     Columns: id, ``line`` (from 0), ``family``, ``probability`` (of the model's
     choice), ``overlap`` and ``notice`` (the line).  ``family`` is ``unknown``
-    unless the model's probability reaches its threshold and the line holds at
-    least ``min_overlap`` of the n-grams of one of the family's templates.
+    unless the model's probability reaches its threshold and the text judged
+    holds at least ``min_overlap`` of the n-grams of one of the family's
+    templates, and the words that tell GNU licences apart.  That text is the line or, if it says too little alone, the line
+    with the words around it in its paragraph, as notices are often wrapped; a
+    notice that is as complete without the line is not the line's.  A line of
+    more than 32 words has a row for each sentence that speaks of licences.
     Null and empty texts have no rows.  Each wording is judged once, however
     many documents hold it.
     """
-    spark, text = docs.sparkSession, F.col(text_col)
-    lines = F.filter(F.transform(F.split(text, "\n"), lambda x, i: F.struct(i.alias("line"), x.alias("notice"))), lambda x: x["notice"].rlike(NOTICE))
-    found = docs.where(text.rlike(NOTICE)).select(F.col(id_col).alias("id"), F.explode(lines).alias("at")).select("id", "at.*")
-
+    text = F.col(text_col)
+    found = docs.where(text.rlike(NOTICE) | text.rlike(WRAPPED)).select(F.col(id_col).alias("id"), F.explode(_lines(text)).alias("at")).select("id", "at.*")
+    found = settle(found, "notices")
+    alone = settle(found.join(_judged(found.select("notice").distinct(), model, min_overlap), "notice"), "lines")
+
+    key = ["notice", "before", "after"]
+    near = lambda n: (F.slice("before", F.greatest(F.size("before") - n + 1, F.lit(1)), n), F.slice("after", 1, n))
+    span = lambda own, *parts: F.struct(F.lit(own).alias("own"), F.array_join(F.concat(*parts), " ").alias("span"))
+    line, spans = F.array("notice"), []
+    for n in (AROUND // 3, AROUND):
+        before, after = near(n)
+        spans += [span(True, before, line), span(True, line, after), span(True, before, line, after), span(False, before), span(False, after)]
+    wide = alone.where(F.col("family") == UNKNOWN).select(*key).distinct().select(*key, F.explode(F.array_distinct(F.array(*spans))).alias("at")).select(*key, "at.*")
+    wide = settle(wide, "passages")
+    judged = _judged(wide.select(F.col("span").alias("notice")).distinct(), model, min_overlap).where(F.col("family") != UNKNOWN)
+    judged = judged.select(F.col("notice").alias("span"), F.struct("family", "probability", "overlap").alias("wide"))
+    best = wide.join(judged, "span").groupBy(*key).agg(F.max(F.struct("wide.overlap", ~F.col("own"), "wide.probability", "own", "wide")).alias("best"))
+    best = best.where("best.own").select(*key, "best.wide")
+    value = lambda c: F.coalesce(F.col("wide")[c], F.col(c)).alias(c)
+    return alone.join(best, key, "left").select(F.col("id").alias(id_col), "line", value("family"), value("probability"), value("overlap"), "notice")
+
+
+def _judged(wordings: DataFrame, model: LicenseModel, min_overlap: float) -> DataFrame:
+    """Distinct ``wordings`` (notice) with family, probability and overlap."""
+    spark = wordings.sparkSession
     # The model and the templates are small whatever the input: a few thousand n-grams.
     rows = [(g, w.tolist()) for g, w in zip(model.grams, (model.weights * model.sharpness).round(5))]
     weights = F.broadcast(spark.createDataFrame(rows, "gram string, weights array<double>"))
     templates = F.broadcast(spark.createDataFrame([(f, t) for f, own in TEMPLATES.items() for t in own], "choice string, template string"))
 
-    wordings = found.select("notice").distinct().withColumn("grams", grams_of("notice"))
+    wordings = wordings.withColumn("grams", grams_of("notice"))
     shares = wordings.select("notice", F.size("grams").alias("n"), F.explode("grams").alias("gram")).join(weights, "gram")
     logits = shares.select("notice", "n", F.posexplode("weights")).groupBy("notice", "pos").agg((F.sum("col") / F.sqrt(F.first("n"))).alias("z"))
     bias = F.lit([float(b) for b in model.bias * model.sharpness])
@@ -146,5 +202,6 @@ def license_notices(docs: DataFrame, model: LicenseModel, id_col: str = "doc_id"
         F.coalesce(F.max(overlap), F.lit(0.0)).alias("overlap")
     )
     sure = (F.col("probability") >= model.threshold) & (F.col("overlap") >= min_overlap)
-    judged = judged.select("notice", F.when(sure, F.col("choice")).otherwise(UNKNOWN).alias("family"), F.coalesce("probability", F.lit(0.0)).alias("probability"), "overlap")
-    return found.join(judged, "notice").select(F.col("id").alias(id_col), "line", "family", "probability", "overlap", "notice")
+    for family, words in TELLING.items():
+        sure &= (F.col("choice") != family) | F.col("notice").rlike(words)
+    return judged.select("notice", F.when(sure, F.col("choice")).otherwise(UNKNOWN).alias("family"), F.coalesce("probability", F.lit(0.0)).alias("probability"), "overlap")

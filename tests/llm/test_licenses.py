@@ -21,6 +21,32 @@ def test_ordinary_sentences_are_unknown(model, make_docs):
     assert {r.doc_id: r.family for r in license_notices(docs, model).collect()} == {1: "unknown", 3: "unknown"}
 
 
+MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+GPL = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+
+
+def test_notices_wrapped_over_lines(model, make_docs):
+    words = "the boat went down the river and nobody saw it again. " * 40
+    docs = make_docs([
+        (1, f"first line\n\n{MPL}\n\nint x;"), (2, f"#!/bin/sh\n#\n{GPL}\n#\n"), (3, "Some words. All rights\nreserved."),
+        (4, f"{words}Released under the MIT License. {words}"), (5, "He renewed his driving license\nReleased under the MIT License"),
+        (6, GPL.replace("GNU General", "GNU Lesser General").replace("version 3", "version 2.1")),
+    ])
+    rows = license_notices(docs, model).orderBy("doc_id", "line").collect()
+    found = {i: [(r.line, r.family) for r in rows if r.doc_id == i] for i in range(1, 7)}
+    assert found[1] == [(3, "MPL-2.0")]
+    assert found[2] == [(2, "GPL-3.0"), (3, "GPL-3.0"), (4, "GPL-3.0")]
+    assert found[3] == [(0, "all rights reserved")]
+    assert found[4] == [(0, "MIT")]
+    assert found[5] == [(0, "unknown"), (1, "MIT")]
+    assert found[6] == [(0, "LGPL"), (1, "LGPL"), (2, "LGPL")]
+
+
 def test_odd_rows(model, odd_docs, make_docs):
     assert license_notices(odd_docs, model).count() == 0
     assert license_notices(make_docs([]), model).count() == 0
