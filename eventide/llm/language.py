@@ -87,7 +87,8 @@ def _sigmoid(x: float) -> float:
 def training_bags(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 400) -> list[tuple[str, list[bytes]]]:
     """Hashed subword counts of about ``per_language`` labelled texts of each language.
 
-    The texts are chosen by a hash, so that reruns agree.  Each gives the counts
+    The texts are chosen by a hash, so that reruns agree, and copies of a text
+    within a language count as one.  Each gives the counts
     of its whole text and of short spans, which teach the model what little
     evidence looks like.  A count has at most 2**BUCKET_BITS entries.
     """
@@ -106,12 +107,14 @@ def training_bags(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
         return pa.array(out, pa.list_(pa.binary()))
 
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    shares = {r[0]: min(1.0, per_language / r[1]) for r in labelled.groupBy(lang_col).count().collect()}
+    texts = labelled.groupBy(lang_col).agg(F.approx_count_distinct(F.xxhash64(text_col)))
+    shares = {r[0]: min(1.0, per_language / max(1, r[1])) for r in texts.collect()}
     if not shares:
         return []
     share = F.create_map(*[F.lit(x) for kv in shares.items() for x in kv])[F.col(lang_col)]
     chosen = labelled.where(F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) < share * (1 << 30))
-    rows = chosen.select(F.col(lang_col), bags(F.col(text_col))).toLocalIterator()
+    single = chosen.groupBy(F.col(lang_col).alias("lang"), F.xxhash64(text_col)).agg(F.min(text_col).alias("text"))
+    rows = single.select("lang", bags(F.col("text"))).toLocalIterator()
     return sorted((r[0], [bytes(b) for b in r[1]]) for r in rows)
 
 

@@ -28,6 +28,11 @@ def test_held_out_accuracy_and_scores(model, make_docs):
     assert sum(r.accepted for r in rows) >= 0.95 * len(rows)
 
 
+def test_copies_train_once(make_docs):
+    docs = make_docs([(i, "ka to mi", "aa") for i in range(300)] + [(300 + i, f"ra so {'ne' * (i + 1)}", "aa") for i in range(20)] + [(400, "ka to mi", "bb")])
+    assert [lang for lang, _ in training_bags(docs, per_language=100)] == ["aa"] * 21 + ["bb"]
+
+
 def test_odd_rows(model, odd_docs, make_docs):
     rows = identify(odd_docs, model)
     assert rows.columns == odd_docs.columns
