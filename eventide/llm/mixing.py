@@ -129,15 +129,18 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "
 
     The order is global: the finish time rises from one partition to the next
     and within each.  Of a document taken twice, the second copy follows the
-    source's whole queue.  Rows without an id can't be looked up in the mix and
-    are left out, as are rows beyond the budget.
+    source's whole queue.  Rows without an id are known by a digest of all their
+    columns, so that equal ones are taken or left together.  Rows beyond the
+    budget are left out.
     """
-    chosen = mix(docs, id_col, source_col, text_col, **settings).where(F.col("copies") > 0)
-    chosen = chosen.groupBy(F.col(id_col).alias("__id")).agg(
+    digest = F.concat(F.lit("\x01"), F.sha2(F.to_json(F.struct(*docs.columns)), 256))
+    keyed = docs.withColumn("__key", F.coalesce(F.col(id_col).cast("string"), digest))
+    chosen = mix(keyed, "__key", source_col, text_col, **settings).where(F.col("copies") > 0)
+    chosen = chosen.groupBy(F.col("__key")).agg(
         F.max("copies").alias("__copies"), F.min("finish").alias("__finish"), F.coalesce(F.min(F.try_divide("source_size", "target")), F.lit(0.0)).alias("__lap")
     )
     turns = F.explode(F.sequence(F.lit(0), F.col("__copies") - 1)).alias("__turn")
-    rows = docs.join(chosen, F.col(id_col) == F.col("__id")).select("*", turns)
+    rows = keyed.join(chosen, "__key").select("*", turns)
     order = (F.col("__finish") + F.col("__turn") * F.col("__lap")).alias("__order")
     rows = rows.select(*docs.columns, order)
     return rows.repartitionByRange("__order").sortWithinPartitions("__order", id_col).select(*docs.columns)

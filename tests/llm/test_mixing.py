@@ -53,12 +53,19 @@ def test_mixed_rows_are_repeated_and_interleaved(make_docs):
         assert abs(half.count(s) / sum(x == s for _, x in order) - 0.5) < 0.1
 
 
+def test_rows_without_an_id_are_mixed_like_others(make_docs):
+    docs = make_docs([(None if i % 2 else i, f"w w {i}", None, "ab"[i % 4 > 1]) for i in range(200)])
+    rows = mixed_documents(docs, budget_share=2.0).collect()
+    assert sorted(r.text for r in rows) == sorted(2 * [f"w w {i}" for i in range(200)])
+    assert sum(r.doc_id is None for r in rows) == 200
+
+
 def test_odd_rows(odd_docs, make_docs):
     rows = mix(odd_docs)
     assert rows.count() == odd_docs.count()
     assert rows.where(F.col("taken") > 2 * F.col("size")).count() == 0
     assert mixed_documents(odd_docs).columns == odd_docs.columns
-    assert mixed_documents(odd_docs).where("doc_id is null").count() == 0
+    assert mixed_documents(odd_docs, budget_share=2.0).where("doc_id is null and text is not null").count() == 2
     blank = make_docs([(1, None), (2, " ")])
     assert {tuple(r) for r in mix(blank).select("doc_id", "size", "target", "taken").collect()} == {(1, 0, 0.0, 0), (2, 0, 0.0, 0)}
     assert mix(make_docs([])).count() == 0
