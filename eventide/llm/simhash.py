@@ -106,6 +106,15 @@ def _signed(bits: int) -> int:
     return bits - (1 << 64) if bits >> 63 else bits
 
 
+def _rooted(marked: DataFrame, max_distance: int) -> DataFrame:
+    """(fingerprint, first, root) for each fingerprint of ``marked``: its smallest id and its group."""
+    roots = connected_components(close_fingerprints(marked, max_distance=max_distance), "a", "b")
+    firsts = marked.groupBy("fingerprint").agg(F.min("id").alias("first"))
+    return firsts.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """One row (id, fingerprint, component_id) for each row of ``docs``.
 
@@ -118,11 +127,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     marked = settle(
         docs.select(F.col(id_col).alias("id"), fingerprints(F.col(text_col), shingle_words).alias("fingerprint")), "fingerprints"
     )
-    roots = connected_components(close_fingerprints(marked, max_distance=max_distance), "a", "b")
-    firsts = marked.groupBy("fingerprint").agg(F.min("id").alias("first"))
-    groups = firsts.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
-    )
+    groups = _rooted(marked, max_distance)
     named = groups.groupBy("root").agg(F.min("first").alias("component_id"))
     named = groups.join(named, "root").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
@@ -131,13 +136,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """``docs`` with only the document of the smallest id of each near-duplicate group.
 
-    Of rows that repeat this id one stays, the smallest by its columns.  Rows
-    without an id can't be named as copies and stay.
+    Rows that share an id but have unlike texts are in groups of their own, and
+    each group keeps one.  Of rows that repeat both id and text the smallest by
+    its columns stays.  Rows without an id can't be named as copies and stay.
     """
-    groups = near_duplicates(docs, id_col, text_col, shingle_words, max_distance)
-    first = groups.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col)).distinct()
-    named = docs.join(first, id_col, "left_semi")
+    same = F.xxhash64(text_col).alias("__same")
+    marked = settle(docs.select(F.col(id_col).alias("id"), same, fingerprints(F.col(text_col), shingle_words).alias("fingerprint")), "fingerprints")
+    groups = _rooted(marked, max_distance).select("fingerprint", "root")
+    first = marked.where("id is not null").join(groups, "fingerprint").groupBy("root").agg(F.min(F.struct("id", "__same")).alias("first"))
+    first = first.select(F.col("first.id").alias(id_col), "first.__same")
+    named = docs.select("*", same).join(first, [id_col, "__same"], "left_semi")
     others = [c for c in docs.columns if c != id_col]
-    one = named.groupBy(id_col).agg(F.min(F.struct(*[F.col(c) for c in others])).alias("row")) if others else named.distinct()
-    one = one.select(*[F.col(id_col) if c == id_col else F.col("row")[c].alias(c) for c in docs.columns]) if others else one
+    one = named.groupBy(id_col, "__same").agg(F.min(F.struct(*[F.col(c) for c in others])).alias("__row"))
+    one = one.select(*[F.col(id_col) if c == id_col else F.col("__row")[c].alias(c) for c in docs.columns])
     return one.unionByName(docs.where(F.col(id_col).isNull()))

@@ -72,6 +72,12 @@ def test_odd_rows(odd_docs):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 0, 1, 4, 5, 7, 9]
 
 
+def test_unlike_texts_of_one_id_are_both_kept(make_docs):
+    first, second = "the mill stands by the river", "nobody saw the boat again that year"
+    kept = one_per_group(make_docs([(1, first), (1, second), (2, second), (3, first)]))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, second), (1, first)]
+
+
 def test_empty_table(make_docs):
     assert near_duplicates(make_docs([])).count() == 0
     assert one_per_group(make_docs([])).count() == 0
