@@ -82,7 +82,8 @@ def window_counts(classified: DataFrame, keys: list[str], size_ms: int) -> DataF
 
 
 def window_firings(
-    classified: DataFrame, keys: list[str], order: str, size_ms: int, delay_ms: int, rows_per_bucket: int | None = None
+    classified: DataFrame, keys: list[str], order: str, size_ms: int, delay_ms: int, rows_per_bucket: int | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Every firing of every window: once when the watermark passes its end,
     then once more for each accepted late row.
@@ -92,12 +93,19 @@ def window_firings(
     ("records") rise in both order and time, so this is an as-of lookup: the
     windows' thresholds and the records are merged in time order, and a
     reverse scan gives each threshold the earliest record at or above it.
+
+    ``counted`` holds windows (keys, ``_ws``, cnt, fired) of rows that arrived
+    before all of these; a fired one fires for late rows only.
     """
     on_time = (
         classified.where(F.col("status") == "on_time")
         .groupBy(*keys, "_ws")
         .agg(F.count(F.lit(1)).alias("_on"))
+        .withColumn("_fired", F.lit(False))
     )
+    if counted is not None:
+        before = counted.select(*keys, "_ws", F.col("cnt").alias("_on"), F.col("fired").alias("_fired"))
+        on_time = on_time.unionByName(before).groupBy(*keys, "_ws").agg(F.sum("_on").alias("_on"), F.max("_fired").alias("_fired"))
     records = classified.where(F.col("_seen").isNull() | (F.col("_hi") > F.col("_seen"))).select(
         F.col("_hi").alias("_v"), F.lit(1).alias("_tag"), F.col(order).alias("_rseq")
     )
@@ -112,7 +120,7 @@ def window_firings(
     fire_at = found.where(F.col("_tag") == 0).select(
         (F.col("_v") - F.lit(size_ms + delay_ms)).alias("_ws"), F.col("_fire").alias("fire_seq")
     )
-    first = on_time.join(fire_at, "_ws", "left").select(*keys, "_ws", "fire_seq", F.col("_on").alias("cnt"))
+    first = on_time.where("NOT _fired").join(fire_at, "_ws", "left").select(*keys, "_ws", "fire_seq", F.col("_on").alias("cnt"))
 
     accepted = classified.where(F.col("status") == ACCEPTED).select(*keys, "_ws", order)
     w = Window.partitionBy(*keys, "_ws").orderBy(order)

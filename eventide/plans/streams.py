@@ -17,23 +17,14 @@ from eventide.plans.sensors import HOT_SENSOR
 from eventide.session import ensure_utc, fresh_path
 from eventide.sources.tables import stream_table
 from eventide.streaming import jobs
-
-
-def _drain(df: DataFrame, mode: str = "append") -> DataFrame:
-    """What the stream delivers until its input is drained, read back."""
-    spark = df.sparkSession
-    out, ckpt = fresh_path(spark, "stream-out"), fresh_path(spark, "stream-ckpt")
-    q = (df.writeStream.format("parquet").outputMode(mode).option("path", out)
-         .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
-    jobs.run_available(q)
-    return spark.read.schema(df.schema).parquet(out)
+from eventide.streaming.replay import drain
 
 
 def line_stream_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text lines read as a stream from the start, each delivered once."""
     ensure_utc(spark)
     lines = stream_table(spark, base_dir, "text_lines").select("seq", "value")
-    return _drain(lines)
+    return drain(lines)
 
 
 def streaming_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,7 +35,7 @@ def streaming_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     ensure_utc(spark)
     counts = jobs.window_counts(stream_table(spark, base_dir, "sensor_readings"), "id", "ts", "5 minutes", "3 minutes")
-    return _drain(counts)
+    return drain(counts)
 
 
 def streaming_late_tagging(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,4 +58,4 @@ def json_topic_group_sum(spark: SparkSession, base_dir: str) -> DataFrame:
 def sensor_topic_filtered_copy(spark: SparkSession, base_dir: str, sensor: str = HOT_SENSOR) -> DataFrame:
     """One sensor's CSV messages copied from one topic to another; what the other topic then holds."""
     ensure_utc(spark)
-    return _drain(jobs.topic_copy(stream_table(spark, base_dir, "sensor_readings").select(reading_csv().alias("value")), sensor))
+    return drain(jobs.topic_copy(stream_table(spark, base_dir, "sensor_readings").select(reading_csv().alias("value")), sensor))

@@ -23,6 +23,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 from pyspark.sql.types import StructType
 
@@ -250,3 +251,12 @@ def pair_up(key: tuple, state: list | None, rows: list[tuple], now: float):
         else:
             mine.append([seq, *values])
     return waiting if any(waiting) else None, out, None
+
+
+PAIR_OUT = "tx_id string, pay_seq bigint, pay_time bigint, order_id string, receipt_seq bigint, receipt_time bigint, pay_channel string"
+
+
+def payment_pairs(tagged: DataFrame) -> DataFrame:
+    """A stream of payments with their receipts, each pair given once its second row arrives; see ``keyed.tagged_payments``."""
+    pairs = follow_keys(tagged, ["tx_id"], ["seq", "is_pay", "event_time", "detail"], pair_up, PAIR_OUT)
+    return pairs.select(F.col("order_id").cast("long").alias("order_id"), "tx_id", "pay_seq", "receipt_seq", "pay_time", "receipt_time", "pay_channel")

@@ -1,6 +1,6 @@
-"""User logic with state per key on a stream, and the jobs built on it.
+"""User logic for few keys with very many rows each, in pandas, and the jobs built on it.
 
-A step function sees the rows of one key in order, some at a time, with the
+For many keys, or logic that waits for time to pass, see ``follow``.  A step function sees the rows of one key in order, some at a time, with the
 state it left for that key.  It runs inside ``foreachBatch``: each micro-batch
 is joined by the states of the last one, dealt by key, sorted, and worked
 through chunk by chunk, so a hot key never has to fit in memory.  Output and
@@ -14,6 +14,7 @@ import heapq
 import json
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -42,33 +43,40 @@ def process_keyed(stream: DataFrame, keys: list[str], order: str, step: Step, ou
     objects = {f.name: object for f in written if not isinstance(f.dataType, NumericType)}
 
     def run(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
+        held = None  # the key that is under way, and its state
 
         def shaped(rows: pd.DataFrame) -> pd.DataFrame:
             rows = rows.reindex(columns=names).astype(objects)
             return rows.assign(**{c: rows[c].where(rows[c].notna(), None) for c in objects})
 
-        def left(key: tuple, state: object) -> pd.DataFrame:
-            return shaped(pd.DataFrame([dict(zip(key_names, key)) | {"_state": json.dumps(state)}]))
+        def left(done: list[tuple]) -> pd.DataFrame:
+            return shaped(pd.DataFrame([(*key, json.dumps(state)) for key, state in done], columns=[*key_names, "_state"]))
 
         for chunk in chunks:
-            number = chunk.groupby(keys, dropna=False, sort=False).ngroup()
-            for _, rows in chunk.groupby((number != number.shift()).cumsum(), sort=False):
-                key = tuple(None if pd.isna(rows[k].iloc[0]) else rows[k].iloc[0] for k in keys)
+            number = chunk.groupby(keys, dropna=False, sort=False).ngroup().to_numpy()
+            cuts = np.flatnonzero(number[1:] != number[:-1]) + 1
+            firsts = chunk[keys].iloc[[0, *cuts]].astype(object)
+            firsts = firsts.where(firsts.notna(), None).itertuples(index=False, name=None)
+            states, new, given_rows = chunk["_state"].tolist(), chunk["_new"].to_numpy(), chunk[given.names]
+            done, outs = [], []
+            for lo, hi, key in zip([0, *cuts], [*cuts, len(chunk)], firsts):
                 if held and held[0] != key:
-                    yield left(*held)
+                    done.append(held)
                     held = None
-                state, kept = held[1] if held else None, rows["_state"].dropna()
-                if len(kept):
-                    state = json.loads(kept.iloc[0])
-                new = rows.loc[rows["_new"], given.names]
-                if len(new):
-                    state, out = step(state, new)
+                state = held[1] if held else None
+                if not new[lo]:  # a key's state of the last micro-batch comes before its rows
+                    state, lo = json.loads(states[lo]), lo + 1
+                if lo < hi:
+                    state, out = step(state, given_rows.iloc[lo:hi])
                     if len(out):
-                        yield shaped(out)
+                        outs.append(out)
                 held = (key, state)
+            if outs:
+                yield shaped(pd.concat(outs))
+            if done:
+                yield left(done)
         if held:
-            yield left(*held)
+            yield left([held])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -79,7 +87,8 @@ def process_keyed(stream: DataFrame, keys: list[str], order: str, step: Step, ou
             blank = {f.name: F.lit(0 if isinstance(f.dataType, (NumericType, TimestampType)) else None).cast(f.dataType) for f in given}
             old = old.select(*[(F.col(f"_key_{n}") if n in keys else blank[n]).alias(n) for n in given.names], F.lit(False).alias("_new"), "_state")
             rows = rows.unionByName(old)
-        done = rows.repartition(*keys).sortWithinPartitions(*keys, "_new", order).mapInPandas(run, written)
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # as a number, so that small micro-batches don't end in one task
+        done = rows.repartition(tasks, *keys).sortWithinPartitions(*keys, "_new", order).mapInPandas(run, written)
         kind = F.when(F.col("_state").isNull(), "out").otherwise("state").alias("kind")
         done.select("*", kind).write.mode("overwrite").partitionBy("kind").parquet(f"{out_dir}/batch={batch_id}")
 
@@ -152,26 +161,11 @@ def first_of_each_level(state: list | None, rows: pd.DataFrame) -> tuple[list, p
     return sorted(seen | {int(v) for v in new["vc"]}), new.rename(columns={"seq": "first_seq"})
 
 
-PAIR_OUT = "order_id bigint, tx_id string, pay_seq bigint, receipt_seq bigint, pay_time bigint, receipt_time bigint, pay_channel string"
-
-
 def tagged_payments(orders: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Payments and receipts with a transaction id as one stream for ``pair_up``."""
+    """Payments and receipts with a transaction id as one stream, each with its order or its channel as text."""
     has_tx = "tx_id IS NOT NULL AND tx_id <> ''"
-    pays = orders.where(has_tx).where("event_type = 'pay'").selectExpr("tx_id", "seq", "event_time", "order_id", "CAST(NULL AS STRING) AS pay_channel")
-    return pays.unionByName(receipts.where(has_tx).selectExpr("tx_id", "seq", "event_time", "CAST(-1 AS BIGINT) AS order_id", "pay_channel"))
-
-
-def pair_up(state: dict | None, rows: pd.DataFrame) -> tuple[dict, pd.DataFrame]:
-    """Each payment with the receipt of the same number within its transaction id; either may come first."""
-    waiting, out = state or {"pay": [], "receipt": []}, []
-    for r in rows.itertuples():
-        kind = "receipt" if isinstance(r.pay_channel, str) else "pay"
-        waiting[kind].append([int(r.seq), int(r.event_time), int(r.order_id) if kind == "pay" else r.pay_channel])
-        if waiting["pay"] and waiting["receipt"]:
-            (pay_seq, pay_time, order), (seq, time, channel) = waiting["pay"].pop(0), waiting["receipt"].pop(0)
-            out.append((order, r.tx_id, pay_seq, seq, pay_time, time, channel))
-    return waiting, pd.DataFrame(out, columns=[c.split()[0] for c in PAIR_OUT.split(", ")])
+    pays = orders.where(has_tx).where("event_type = 'pay'").selectExpr("tx_id", "seq", "true AS is_pay", "event_time", "CAST(order_id AS STRING) AS detail")
+    return pays.unionByName(receipts.where(has_tx).selectExpr("tx_id", "seq", "false AS is_pay", "event_time", "pay_channel AS detail"))
 
 
 EPISODE = "start_seq bigint, start_time timestamp, end_seq bigint, end_time timestamp, peak int, readings bigint"

@@ -13,7 +13,19 @@ from eventide.streaming.follow import Step, follow_keys, unfinished
 from eventide.streaming.jobs import run_available
 
 
-def replay(log: DataFrame, order: str, start: Callable[[DataFrame], StreamingQuery], parts: int = 3) -> None:
+def drain(df: DataFrame, mode: str = "append") -> DataFrame:
+    """What the stream delivers until its input is drained, read back."""
+    out = fresh_path(df.sparkSession, "stream-out")
+    run_available(delivering(df, out, fresh_path(df.sparkSession, "stream-state"), mode))
+    return df.sparkSession.read.schema(df.schema).parquet(out)
+
+
+def delivering(df: DataFrame, out: str, checkpoint: str, mode: str = "append") -> StreamingQuery:
+    """The running query that writes what is available to a folder of Parquet files."""
+    return df.writeStream.format("parquet").outputMode(mode).option("path", out).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def replay(log: DataFrame, order: str, start: Callable[[DataFrame], StreamingQuery], parts: int = 2) -> None:
     """Put a log through a stream job as it once arrived: ``parts`` stretches of ``order``, one after another.
 
     The job is started for each stretch, works it off and stops, so it also
@@ -31,13 +43,12 @@ def replay(log: DataFrame, order: str, start: Callable[[DataFrame], StreamingQue
 
 
 def replay_keys(log: DataFrame, order: str, keys: list[str], columns: list[str], step: Step, output: str,
-                event_time: Column | None = None, delay: str = "0 seconds", to_the_end: bool = True, parts: int = 3) -> DataFrame:
+                event_time: Column | None = None, delay: str = "0 seconds", to_the_end: bool = True, parts: int = 2) -> DataFrame:
     """What ``follow_keys`` delivers for a stored log; with ``to_the_end`` also what its states still lead to."""
     spark, out, checkpoint = log.sparkSession, fresh_path(log.sparkSession, "followed"), fresh_path(log.sparkSession, "follow-state")
 
     def start(stream: DataFrame) -> StreamingQuery:
-        rows = follow_keys(stream, keys, columns, step, output, event_time, delay)
-        return rows.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        return delivering(follow_keys(stream, keys, columns, step, output, event_time, delay), out, checkpoint)
 
     replay(log, order, start, parts)
     given = spark.read.schema(output).parquet(out)

@@ -5,7 +5,8 @@ import os
 import pytest
 
 from eventide.plans import payments, sensors
-from eventide.streaming import jobs, keyed
+from eventide.streaming import follow, jobs, keyed
+from eventide.streaming.replay import delivering
 from test_streaming import chunk, feed, run_twice
 
 JOBS = {
@@ -55,5 +56,5 @@ def test_payments_pair_one_to_one_whichever_comes_first(spark, data_root, tmp_pa
         feed(orders[turn : turn + 1], a)
         feed(receipts[turn : turn + 1], b)
         both = keyed.tagged_payments(jobs.file_stream(spark, a, "order_log"), jobs.file_stream(spark, b, "receipt_log"))
-        jobs.run_available(keyed.process_keyed(both, ["tx_id"], "seq", keyed.pair_up, keyed.PAIR_OUT, out, ckpt))
-    same_rows(keyed.delivered(spark, out, keyed.PAIR_OUT), payments.order_receipt_reconcile(spark, os.path.join(data_root, "sf0.001")))
+        jobs.run_available(delivering(follow.payment_pairs(both), out, ckpt))
+    same_rows(spark.read.parquet(out), payments.order_receipt_reconcile(spark, os.path.join(data_root, "sf0.001")))

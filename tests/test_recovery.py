@@ -11,9 +11,10 @@ from eventide.functions.text import split_keep_inner
 from eventide.functions.udfs import register_all
 from eventide.operators.running import running
 from eventide.operators.scan import Agg, plan_buckets
-from eventide.plans import connectors, streams
+from eventide.plans import connectors
 from eventide.sources.tables import SCHEMAS, stream_table
 from eventide.streaming import jobs
+from eventide.streaming.replay import drain
 
 
 def readings(spark, rows):
@@ -50,7 +51,7 @@ def test_a_table_streams_whole_in_either_layout(spark, tmp_path, folder):
         rows.repartition(5).write.parquet(path)
     else:
         rows.toPandas().to_parquet(path, coerce_timestamps="us")
-    assert streams._drain(stream_table(spark, str(tmp_path), "sensor_readings")).count() == 100
+    assert drain(stream_table(spark, str(tmp_path), "sensor_readings")).count() == 100
 
 
 def test_a_stream_that_runs_out_of_time_raises(spark, tmp_path):
@@ -76,8 +77,8 @@ def test_lines_from_the_newest_position(spark, tmp_path):
     time.sleep(1.1)
     start = dt.datetime.now(dt.timezone.utc)
     add(2)
-    assert [r.seq for r in streams._drain(jobs.line_stream(spark, str(tmp_path / "in"), start=start)).collect()] == [2]
-    assert streams._drain(jobs.line_stream(spark, str(tmp_path / "in"), start="latest")).count() == 0
+    assert [r.seq for r in drain(jobs.line_stream(spark, str(tmp_path / "in"), start=start)).collect()] == [2]
+    assert drain(jobs.line_stream(spark, str(tmp_path / "in"), start="latest")).count() == 0
 
 
 def test_catalog_tables_stay_readable(spark, data_root, tmp_path):
