@@ -11,12 +11,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators import lateness
 from eventide.operators.joins import latest_before
+from eventide.operators.running import running
+from eventide.operators.scan import Agg
 
 Rule = Callable[[DataFrame, "DataFrame | None"], tuple[DataFrame, DataFrame]]
 
@@ -41,20 +43,38 @@ def carry_over(stream: DataFrame, rule: Rule, out_dir: str, checkpoint: str) ->
     return stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
-def given(stream: DataFrame, out_dir: str) -> DataFrame:
+def given(spark: SparkSession, out_dir: str) -> DataFrame:
     """All output so far."""
-    return stream.sparkSession.read.parquet(f"{out_dir}/given").drop("batch")
+    return spark.read.parquet(f"{out_dir}/given").drop("batch")
 
 
-def carried(stream: DataFrame, out_dir: str) -> DataFrame:
+def carried(spark: SparkSession, out_dir: str) -> DataFrame:
     """What the last micro-batch left."""
-    rows = stream.sparkSession.read.parquet(f"{out_dir}/carried")
+    rows = spark.read.parquet(f"{out_dir}/carried")
     return rows.where(F.col("batch") == F.lit(rows.agg(F.max("batch")).first()[0])).drop("batch")
 
 
 # ---------------------------------------------------------------- rules
 
 
+def running_total(key: str, order: list[str], value: Column, name: str) -> Rule:
+    """The sum of ``value`` over the key's rows so far, for each row; the keys' totals are carried on.
+
+    Keys with very many rows are split by the prefix scan, as in a table.
+    """
+
+    def rule(rows: DataFrame, before: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        found = running(rows, [key], order, [Agg(name, "sum", value)])
+        totals = rows.groupBy(F.col(key).alias("_k")).agg(F.sum(value).alias("_total"))
+        if before is None:
+            return found, totals
+        joined = found.join(before, F.col(key).eqNullSafe(F.col("_k")), "left")
+        found = joined.withColumn(name, F.col(name) + F.coalesce("_total", F.lit(0))).drop("_k", "_total")
+        return found, totals.unionByName(before).groupBy("_k").agg(F.sum("_total").alias("_total"))
+
+    return rule
+
+
 def latest_control(rows: DataFrame, before: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """Readings with the control value that arrived last before them.
 

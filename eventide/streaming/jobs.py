@@ -2,8 +2,8 @@
 
 Built-in streaming operators are used where their semantics match (counts in
 ``update`` mode, event-time windows with a watermark in ``append`` mode,
-append-only filters).  Per-key running values keep their state across
-micro-batches with ``applyInPandasWithState``.  The global late-data rule,
+append-only filters).  Logic per key is in ``follow`` and ``keyed``, running
+values are in ``carry``.  The global late-data rule,
 whose state is one number over all keys, runs the batch operator on each
 micro-batch in ``foreachBatch`` and keeps that number in a small table next
 to the checkpoint, so a restart resumes exactly.
@@ -15,18 +15,14 @@ neither loses nor repeats output.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
 from eventide.functions.records import from_reading_csv, from_reading_json, reading_csv
-from eventide.functions.text import explode_tokens
 from eventide.functions.time import epoch_ms_timestamp
 from eventide.operators import lateness
 from eventide.sources.tables import SCHEMAS
@@ -133,52 +129,6 @@ def latest_updates(spark: SparkSession, out_dir: str, schema: StructType, keys:
     return last.select("last.*")
 
 
-# ---------------------------------------------------------------- keyed running state
-
-
-RUNNING_COUNT_OUT = "seq bigint, pos int, word string, cnt bigint"
-
-
-def _count_words(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    seen = state.get[0] if state.exists else 0
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["seq", "pos"], kind="mergesort")
-    pdf["cnt"] = seen + pd.RangeIndex(1, len(pdf) + 1)
-    state.update((int(pdf["cnt"].iloc[-1]),))
-    yield pdf[["seq", "pos", "word", "cnt"]]
-
-
-def running_word_counts(lines: DataFrame) -> DataFrame:
-    """For every token, the count of its word so far, kept per word across micro-batches.
-
-    Rows of one micro-batch are ordered by (seq, pos) before counting; lines
-    must reach the stream in seq order, which a file or topic stream of an
-    arrival-ordered log gives.
-    """
-    toks = explode_tokens(lines.select("seq", "value"), "value", " ")
-    return toks.groupBy("word").applyInPandasWithState(
-        _count_words, RUNNING_COUNT_OUT, "cnt bigint", "append", GroupStateTimeout.NoTimeout
-    )
-
-
-RUNNING_SUM_OUT = "seq bigint, id string, vc_sum bigint"
-
-
-def _sum_levels(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    total = state.get[0] if state.exists else 0
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="mergesort")
-    pdf["vc_sum"] = total + pdf["vc"].astype("int64").cumsum()
-    state.update((int(pdf["vc_sum"].iloc[-1]),))
-    yield pdf[["seq", "id", "vc_sum"]]
-
-
-def running_level_sums(readings: DataFrame) -> DataFrame:
-    """Running level sum per sensor on every reading, the sum kept in state."""
-    rows = readings.where(F.col("vc").isNotNull()).select("seq", "id", "vc")
-    return rows.groupBy("id").applyInPandasWithState(
-        _sum_levels, RUNNING_SUM_OUT, "vc_sum bigint", "append", GroupStateTimeout.NoTimeout
-    )
-
-
 # ---------------------------------------------------------------- late-data tagging
 
 
@@ -233,32 +183,3 @@ def tag_late_rows(spark: SparkSession, readings: DataFrame, out_dir: str, checkp
     writer = readings.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_available_now else writer
     return writer.start()
-
-
-# ---------------------------------------------------------------- reconciliation
-
-
-def reconcile_within_stream(orders: DataFrame, receipts: DataFrame, bound_s: int = 1800) -> DataFrame:
-    """Payments joined to receipts on transaction id, at most ``bound_s`` apart either way.
-
-    A stream-stream join with an event-time watermark of ``bound_s`` on both
-    sides: a waiting payment or receipt is dropped from state once the other
-    side's watermark passes its time plus the bound.  With one payment and
-    one receipt per transaction id this equals the batch pairing; repeated
-    deliveries of one id pair with every partner in range instead of
-    one-to-one.
-    """
-    has_tx = F.col("tx_id").isNotNull() & (F.col("tx_id") != F.lit(""))
-    pays = orders.where((F.col("event_type") == "pay") & has_tx).select(
-        "order_id", F.col("tx_id").alias("p_tx"), F.col("seq").alias("pay_seq"),
-        F.col("event_time").alias("pay_time"), F.timestamp_seconds("event_time").alias("_pt"),
-    ).withWatermark("_pt", f"{bound_s} seconds")
-    recs = receipts.where(has_tx).select(
-        F.col("tx_id").alias("r_tx"), F.col("seq").alias("receipt_seq"), F.col("event_time").alias("receipt_time"),
-        "pay_channel", F.timestamp_seconds("event_time").alias("_rt"),
-    ).withWatermark("_rt", f"{bound_s} seconds")
-    bound = F.expr(f"INTERVAL {bound_s} SECONDS")
-    cond = (F.col("p_tx") == F.col("r_tx")) & (F.col("_rt") >= F.col("_pt") - bound) & (F.col("_rt") <= F.col("_pt") + bound)
-    return pays.join(recs, cond, "inner").select(
-        "order_id", F.col("p_tx").alias("tx_id"), "pay_seq", "receipt_seq", "pay_time", "receipt_time", "pay_channel"
-    )

@@ -7,13 +7,15 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.functions.records import reading_csv
 from eventide.functions.text import split_keep_inner
 from eventide.functions.udfs import register_all
 from eventide.operators.running import running
 from eventide.operators.scan import Agg, plan_buckets
-from eventide.plans import connectors
+from eventide.plans import connectors, reports
 from eventide.sources.tables import SCHEMAS, stream_table
 from eventide.streaming import jobs
+from eventide.streaming.jobs import topic_copy
 from eventide.streaming.replay import drain
 
 
@@ -94,3 +96,29 @@ def test_database_takes_long_ids_and_is_read_by_several_tasks(spark, tmp_path):
     back = connectors.sensor_rows_to_database(spark, str(tmp_path))
     assert back.where(F.length("id") == 5000).count() == 50
     assert back.rdd.getNumPartitions() > 1
+
+
+def test_messages_keep_blanks_around_ids(spark):
+    rows = readings(spark, [(1, "a", 1, 5), (2, " a", 2, None), (3, "a ", 3, 6)])
+    copied = topic_copy(rows.select(reading_csv().alias("value")), "a")
+    assert [r.value for r in copied.collect()] == ["a,1,5"]
+    assert {r.value for r in rows.select(reading_csv().alias("value")).collect()} == {"a,1,5", " a,2,", "a ,3,6"}
+
+
+def test_the_catalog_knows_the_table_by_its_name(spark, tmp_path):
+    readings(spark, [(1, "a", 1, 1)]).write.parquet(str(tmp_path / "sensor_readings.parquet"))
+    connectors.catalog_table_query(spark, str(tmp_path), "named_db")
+    assert spark.sql("SELECT * FROM named_db.sensor_readings").count() == 1
+    spark.sql("CREATE DATABASE IF NOT EXISTS own_db")
+    spark.sql("CREATE TABLE IF NOT EXISTS own_db.sensor_readings (x INT) USING parquet")
+    with pytest.raises(ValueError):
+        connectors.catalog_table_query(spark, str(tmp_path), "own_db")
+
+
+def test_visits_do_not_depend_on_how_ties_are_sorted(spark, data_root):
+    base = os.path.join(data_root, "odd")
+    visits = reports.user_activity_sessions(spark, base)
+    tables = ["user_behavior", "marketing_events", "ad_click_log", "login_log"]
+    counted = visits.selectExpr("sum(shop_events + store_events + ad_clicks + logins)").first()[0]
+    assert counted == sum(spark.read.parquet(f"{base}/{t}.parquet").count() for t in tables)
+    assert visits.count() == visits.select("user_id", "session_start").distinct().count()

@@ -9,8 +9,11 @@ import os
 import shutil
 import tempfile
 
+from pyspark.sql import functions as F
+
+from eventide.functions.text import explode_tokens
 from eventide.plans import sensors, text
-from eventide.streaming import jobs
+from eventide.streaming import carry, jobs
 
 
 def chunk(spark, data_root, table, parts):
@@ -39,38 +42,26 @@ def run_twice(files, source, start):
     jobs.run_available(start())
 
 
-def test_running_word_counts_resume(spark, data_root):
-    files = chunk(spark, data_root, "text_lines", 4)
+def running_totals(spark, data_root, table, make_rows, rule, want):
     work = tempfile.mkdtemp(prefix="stream-")
     source, out, ckpt = f"{work}/in", f"{work}/out", f"{work}/ckpt"
-
-    def start():
-        counts = jobs.running_word_counts(jobs.line_stream(spark, source))
-        return (counts.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
-                .trigger(availableNow=True).start())
-
-    run_twice(files, source, start)
-    got = spark.read.parquet(out)
-    want = text.word_count_running(spark, os.path.join(data_root, "sf0.001"))
+    run_twice(chunk(spark, data_root, table, 4), source, lambda: carry.carry_over(make_rows(jobs.file_stream(spark, source, table)), rule, out, ckpt))
+    got = carry.given(spark, out)
     assert got.count() == want.count()
-    assert got.exceptAll(want.select(*got.columns)).count() == 0
+    assert got.select(*want.columns).exceptAll(want).count() == 0
 
 
-def test_running_level_sums_resume(spark, data_root):
-    files = chunk(spark, data_root, "sensor_readings", 4)
-    work = tempfile.mkdtemp(prefix="stream-")
-    source, out, ckpt = f"{work}/in", f"{work}/out", f"{work}/ckpt"
+def test_running_word_counts_resume(spark, data_root):
+    words = lambda lines: explode_tokens(lines.select("seq", "value"), "value", " ")
+    rule = carry.running_total("word", ["seq", "pos"], F.lit(1), "cnt")
+    running_totals(spark, data_root, "text_lines", words, rule, text.word_count_running(spark, os.path.join(data_root, "sf0.001")))
 
-    def start():
-        sums = jobs.running_level_sums(jobs.file_stream(spark, source, "sensor_readings"))
-        return (sums.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
-                .trigger(availableNow=True).start())
 
-    run_twice(files, source, start)
-    got = spark.read.parquet(out)
+def test_running_level_sums_resume(spark, data_root):
+    levels = lambda readings: readings.where("vc IS NOT NULL").select("seq", "id", "vc")
+    rule = carry.running_total("id", ["seq"], F.col("vc").cast("long"), "vc_sum")
     want = sensors.running_level_sum(spark, os.path.join(data_root, "sf0.001"))
-    assert got.count() == want.count()
-    assert got.exceptAll(want.select(*got.columns)).count() == 0
+    running_totals(spark, data_root, "sensor_readings", levels, rule, want)
 
 
 def test_late_tagging_resume(spark, data_root):
@@ -128,26 +119,3 @@ def test_window_counts_emit_closed_windows(spark, data_root):
     # Late rows may be dropped by the watermark, so a streamed count never exceeds the batch count.
     joined = got.join(batch, ["id", "window_start"]).where(got.cnt > batch.cnt)
     assert got.count() > 0 and joined.count() == 0
-
-
-def test_reconcile_within_stream(spark, data_root):
-    from eventide.plans import payments
-
-    src = os.path.join(data_root, "sf0.001")
-    orders = spark.readStream.schema("seq long, order_id long, event_type string, tx_id string, event_time long") \
-        .option("pathGlobFilter", "order_log.parquet").parquet(src)
-    receipts = spark.readStream.schema("seq long, tx_id string, pay_channel string, event_time long") \
-        .option("pathGlobFilter", "receipt_log.parquet").parquet(src)
-    q = (jobs.reconcile_within_stream(orders, receipts).writeStream.format("memory").queryName("rec_stream")
-         .outputMode("append").trigger(availableNow=True).start())
-    jobs.run_available(q)
-    got = spark.table("rec_stream")
-    want = payments.order_receipt_reconcile_within(spark, src)
-    # Every one-to-one pair is found; extra pairs only come from repeated transaction ids.
-    assert want.exceptAll(got.select(*want.columns)).count() == 0
-    extra = got.select(*want.columns).exceptAll(want).select("tx_id").distinct()
-    repeated = want.groupBy("tx_id").count().where("count > 1").select("tx_id")
-    dup_pay = spark.read.parquet(f"{src}/order_log.parquet").where("event_type = 'pay'").groupBy("tx_id").count() \
-        .where("count > 1").select("tx_id")
-    dup_rec = spark.read.parquet(f"{src}/receipt_log.parquet").groupBy("tx_id").count().where("count > 1").select("tx_id")
-    assert extra.exceptAll(repeated.union(dup_pay).union(dup_rec).distinct()).count() == 0
