@@ -12,7 +12,7 @@ from eventide.llm.language import identify, train, training_bags
 from eventide.llm.licenses import LicenseModel, labelled_paragraphs, license_notices
 from eventide.llm.line_dedup import drop_shared_lines
 from eventide.llm.mixing import mix
-from eventide.llm.quality import judge, likelihood_ratios
+from eventide.llm.quality import judge, likelihood_ratios, lowest_ratio
 from eventide.llm.simhash import near_duplicates
 from eventide.llm.substrings import drop_repeated_passages
 from eventide.sources.tables import table_path
@@ -64,10 +64,12 @@ def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Counts, base rules and verdict of each document; labelled good ones are the trusted set."""
+    """Counts, base rules and verdict of each document; labelled good ones are the trusted set, a fifth of them to find the threshold."""
     docs = documents(spark, base_dir).select("doc_id", "text")
     trusted = spark.read.parquet(table_path(base_dir, "labels")).where("quality = 1")
-    found = judge(docs, likelihood_ratios(docs, trusted))
+    unseen = F.pmod(F.xxhash64("doc_id", F.lit("unseen")), F.lit(5)) == 0
+    ratios = likelihood_ratios(docs, trusted.where(~unseen))
+    found = judge(docs, ratios, min_ratio=lowest_ratio(docs, trusted.where(unseen), ratios))
     return found.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio"
     )

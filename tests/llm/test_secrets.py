@@ -42,6 +42,16 @@ def test_each_string_of_a_word_is_judged_by_its_own_name(model, make_docs):
     assert [r.place for r in rows if r.doc_id == 5] == list(range(3000))
 
 
+def test_credentials_of_any_length(model, make_docs):
+    letters = "qwmznxbvhgkdlsapeirutyqmznbvcxlk"
+    docs = make_docs([
+        (1, 'password = "hunter2secret"'), (2, "see postgres://admin:S3cr3tPassw0rd@db.host for it"), (3, f"token: {letters}"), (4, '{"user":"ann","password":"k9Fz2w","port":5}'),
+        (5, "password = changeme"), (6, "she forgot her password and left"), (7, "pwd=Xk29vT;secret=pL0qZ8r"), (8, "the meeting is at 10:30@home"),
+    ])
+    rows = scan(docs, model).where("named").collect()
+    assert {i: [r.is_secret for r in rows if r.doc_id == i] for i in range(1, 9)} == {1: [True], 2: [True], 3: [True], 4: [True], 5: [False], 6: [], 7: [True, True], 8: []}
+
+
 def test_odd_rows(model, odd_docs, make_docs):
     assert scan(odd_docs, model).count() == 0
     assert scan(make_docs([]), model).count() == 0
