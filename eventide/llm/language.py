@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +15,14 @@ BUCKET_BITS = 15
 NGRAMS = (2, 3, 4)  # bytes per subword; a blank marks the ends of words
 CHUNK = 1 << 18  # bytes hashed at a time, whatever the text's length
 SPANS = (1, 4, 16, 64)  # words of the extra training examples cut from each text
-_OTHER = re.compile(r"[\W\d_]+")
+_OTHER = regex.compile(r"[^\p{L}\p{M}]+")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def letters_of(text: str | None) -> bytes:
-    """The lower-cased words of letters, a blank before and after each; empty without letters."""
+    """The lower-cased words of letters and their marks, a blank before and after each; empty without letters."""
     words = _OTHER.sub(" ", (text or "").lower()).strip()
-    return f" {words} ".encode("utf-8", "surrogatepass") if words else b""
+    return f" {words} ".encode("utf-8", "surrogatepass") if _LETTER.search(words) else b""
 
 
 def subwords(letters: bytes):

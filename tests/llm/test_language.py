@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.llm.language import identify, train, training_bags
+from eventide.llm.language import identify, letters_of, train, training_bags
 
 SOUNDS = {"aa": "ka to mi ra so ne".split(), "bb": "sch ung ver ber ich tz".split(), "cc": "eau ille tre oux que ent".split()}
 
@@ -33,6 +33,12 @@ def test_copies_train_once(make_docs):
     assert [lang for lang, _ in training_bags(docs, per_language=100)] == ["aa"] * 21 + ["bb"]
 
 
+def test_only_letters_and_their_marks_count(model):
+    assert [letters_of(t) for t in ("½ ²³ ①② 7_", "\u0301", None)] == [b""] * 3
+    assert letters_of("हिन्दी, की 2") == " हिन्दी की ".encode()
+    assert model.predict("²③ ½")[0] == "und"
+
+
 def test_odd_rows(model, odd_docs, make_docs):
     rows = identify(odd_docs, model)
     assert rows.columns == odd_docs.columns
