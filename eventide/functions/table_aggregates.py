@@ -54,6 +54,36 @@ class Highest(TableAggregate):
         return enumerate(total, 1)
 
 
+class LeastReached(TableAggregate):
+    """For rows (value, count) and each percent, (percent, the highest value that at least so many of all reach or exceed).
+
+    The accumulator holds a count for each different value of a key.
+    """
+
+    def __init__(self, percents: Iterable[int]) -> None:
+        self.percents = sorted(percents)
+
+    def start(self) -> dict:
+        return {}
+
+    def add(self, so_far: dict, row: tuple) -> dict:
+        return self.merge(so_far, {row[0]: row[1]})
+
+    def merge(self, one: dict, other: dict) -> dict:
+        for value, n in other.items():
+            one[value] = one.get(value, 0) + n
+        return one
+
+    def finish(self, total: dict) -> Iterable[tuple]:
+        wanted, reached, n = iter(self.percents), 0, sum(total.values())
+        percent = next(wanted, None)
+        for value in sorted(total, reverse=True):
+            reached += total[value]
+            while percent is not None and 100 * reached >= percent * n:
+                yield percent, value
+                percent = next(wanted, None)
+
+
 def aggregate_table(df: DataFrame, keys: list[str], columns: list[str], aggregate: TableAggregate, output: str) -> DataFrame:
     """The rows that ``aggregate`` gives for each key's ``columns``: the keys, then the columns of ``output``.
 
