@@ -13,12 +13,10 @@ from eventide.llm.storage import settle
 from eventide.llm.texts import once, words_of
 
 UNKNOWN = "unknown"
-# A line is looked at if it holds one of these, or begins one that the next line ends.
-NOTICE = r"(?i)licen[sc]|hereby granted|copyright|rights reserved|public domain|redistribut"
-WRAPPED = "(?i)" + "|".join(rf"{a}[^\p{{L}}\n]*\n[^\p{{L}}]*{b}" for a, b in (("hereby", "granted"), ("rights", "reserved"), ("public", "domain")))
-LONG_LINE = r"^\s*+(?:\S++\s++){32}\S"
-SENTENCE = r"\S++(?:(?<![.!?])\s++\S++){0,23}"  # or 24 words of a longer one
-AROUND = 36  # words of the paragraph before and after a line that may belong to its notice
+# A paragraph is looked at if it holds one of these, also parted by a line's end or a comment sign.
+NOTICE = r"(?i)licen[sc]|hereby[^\p{L}]+granted|copyright|rights[^\p{L}]+reserved|public[^\p{L}]+domain|redistribut"
+# (words, step) of the windows that longer paragraphs are read in: for long notices, and for short ones close to others.
+WINDOWS = ((64, 32), (16, 8))
 
 # Usual wordings of the notices of each licence family.
 TEMPLATES: dict[str, list[str]] = {
@@ -67,23 +65,24 @@ def grams_of(text: str | Column) -> Column:
 
 
 def labelled_paragraphs(per_family: int = 60, seed: int = 0) -> list[tuple[str, str]]:
-    """(paragraph, family): the templates with words lost and others around them, and as many that are no notice."""
+    """(paragraph, family): the templates with words lost and ordinary sentences around them, and as many that are no notice."""
     rng, out = random.Random(seed), []
+    ordinary = lambda most: [w for x in rng.choices(ORDINARY, k=rng.randrange(most + 1)) for w in x.split()]
     for family, wordings in TEMPLATES.items():
         for i in range(per_family):
             words = wordings[i % len(wordings)].split()
-            if i >= len(wordings) and len(words) > 4:
-                del words[rng.randrange(len(words))]
             if i >= len(wordings):
-                around = rng.choice(ORDINARY).split()[: rng.randrange(5)]
-                words = around + words if i % 2 else words + around
+                if len(words) > 4:
+                    del words[rng.randrange(len(words))]
+                words = ordinary(2) + words + ordinary(2)
             out.append((" ".join(words), family))
     every = [w for t in TEMPLATES.values() for x in t for w in x.split()]
     for i in range(per_family * 4):
-        words = rng.choice(ORDINARY).split()
+        words = ORDINARY[i % len(ORDINARY)].split()
         if i >= len(ORDINARY):
             at = rng.randrange(len(words))
             words[at : at + 2] = rng.choices(every, k=rng.randrange(4))
+            words += ordinary(4)
         out.append((" ".join(words), UNKNOWN))
     return out
 
@@ -91,16 +90,18 @@ def labelled_paragraphs(per_family: int = 60, seed: int = 0) -> list[tuple[str,
 class LicenseModel:
     """Softmax regression on sparse word n-grams, with a calibrated temperature and threshold."""
 
-    def __init__(self, examples: list[tuple[str, str]], steps: int = 400, rate: float = 8.0, ridge: float = 1e-4, max_wrong: float = 0.01):
+    def __init__(self, examples: list[tuple[str, str]], steps: int = 600, rate: float = 0.1, ridge: float = 1e-4, max_wrong: float = 0.01):
         self.families = sorted({f for _, f in examples})
         fit, held = [e for i, e in enumerate(examples) if i % 5], [e for i, e in enumerate(examples) if not i % 5]
         self.grams = sorted({g for text, _ in fit for g in _grams(text)})
         x, y = self._matrix(fit)
         self.weights, self.bias = np.zeros((len(self.grams), len(self.families))), np.zeros(len(self.families))
+        pace, bias_pace = np.zeros_like(self.weights), np.zeros_like(self.bias)
         for _ in range(steps):
             gap = _softmax(x @ self.weights + self.bias) - y
-            self.weights -= rate * (x.T @ gap / len(x) + ridge * self.weights)
-            self.bias -= rate * gap.mean(axis=0)
+            pace = 0.9 * pace - rate * (x.T @ gap / len(x) + ridge * self.weights)
+            bias_pace = 0.9 * bias_pace - rate * gap.mean(axis=0)
+            self.weights, self.bias = self.weights + pace, self.bias + bias_pace
         x, y = self._matrix(held)
         logits = x @ self.weights + self.bias
         loss = lambda t: -np.log(np.maximum((_softmax(logits * t) * y).sum(axis=1), 1e-12)).mean()
@@ -113,8 +114,8 @@ class LicenseModel:
         at = {g: i for i, g in enumerate(self.grams)}
         x, y = np.zeros((len(examples), len(at))), np.zeros((len(examples), len(self.families)))
         for i, (text, family) in enumerate(examples):
-            own = _grams(text)
-            x[i, [at[g] for g in own if g in at]] = len(own) ** -0.5
+            # Not divided by the text's length: other words around a notice don't weaken it.
+            x[i, [at[g] for g in _grams(text) if g in at]] = 1
             y[i, self.families.index(family)] = 1
         return x, y
 
@@ -124,61 +125,63 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def _lines(text: Column) -> Column:
-    """The (line, notice, before, after) of a text that speak of licences; long lines are taken by sentence."""
-    cut = lambda x: F.when(x.rlike(LONG_LINE), F.regexp_extract_all(x, F.lit(SENTENCE), F.lit(0))).otherwise(F.array(x))
-    parts = F.flatten(F.transform(F.split(text, "\n"), lambda x, i: F.transform(cut(x), lambda y: F.struct(i.alias("line"), y.alias("notice")))))
-    # Lines without letters and digits part paragraphs, also within comments.
-    joined = lambda some: F.array_join(F.transform(some, lambda p: F.when(p["notice"].rlike(r"[\p{L}\p{N}]"), p["notice"]).otherwise("\x01")), " ")
-    paragraph = lambda some, side: words_of(F.call_function("substring_index", joined(some), F.lit("\x01"), F.lit(side)))
+def _paragraphs(text: Column) -> Column:
+    """The paragraphs of a text as strings of words, each word led by its line's number and \\x02.
 
-    def held(all_parts: Column) -> Column:
-        def at(p: Column, i: Column) -> Column:
-            before = paragraph(F.slice(all_parts, F.greatest(i - AROUND + 1, F.lit(1)), F.least(i, F.lit(AROUND))), -1)
-            before = once(before, lambda w: F.slice(w, F.greatest(F.size(w) - AROUND + 1, F.lit(1)), AROUND))
-            after = F.slice(paragraph(F.slice(all_parts, i + 2, F.lit(AROUND)), 1), 1, AROUND)
-            speaks = p["notice"].rlike(NOTICE) | F.concat_ws("\n", p["notice"], F.get(all_parts, i + 1)["notice"]).rlike(WRAPPED)
-            return F.when(speaks, F.struct(p["line"].alias("line"), p["notice"].alias("notice"), before.alias("before"), after.alias("after")))
+    Lines without letters and digits part paragraphs, also within comments.
+    """
+    numbered = lambda line, i: F.array_join(F.transform(words_of(line), lambda w: F.concat(i.cast("string"), F.lit("\x02"), w)), " ")
+    lines = F.transform(F.split(F.translate(text, "\x01\x02", "  "), "\n"), lambda x, i: F.when(x.rlike(r"[\p{L}\p{N}]"), numbered(x, i)).otherwise("\x01"))
+    return F.split(F.array_join(lines, " "), "\x01")
+
+
+def _plain(numbered: Column) -> Column:
+    return F.regexp_replace(numbered, "[0-9]+\x02", "")
+
+
+def _windows(paragraph: Column) -> Column:
+    """The (line, notice) windows of a paragraph that speak of licences; a short one is a single window."""
+
+    def cut(words: Column) -> Column:
+        def every(size: int, step: int) -> Column:
+            last = F.ceil(F.greatest(F.size(words) - size, F.lit(0)) / step).cast("int")
+            return F.transform(F.sequence(F.lit(0), last), lambda k: F.array_join(F.slice(words, k * step + 1, size), " "))
 
-        return F.filter(F.transform(all_parts, at), lambda x: x.isNotNull())
+        short = F.size(words) <= WINDOWS[-1][0]
+        return F.when(short, F.array(F.array_join(words, " "))).otherwise(F.concat(*[every(*w) for w in WINDOWS]))
 
-    return once(parts, held)
+    # The line is that of the first word that speaks of licences.
+    line = lambda w: F.regexp_extract(F.split(w, NOTICE, 2)[0], "(?s)([0-9]+)\x02[^\x02]*$", 1).cast("int")
+    found = F.filter(once(words_of(paragraph), cut), lambda w: w.rlike(NOTICE))
+    return F.transform(found, lambda w: F.struct(line(w).alias("line"), _plain(w).alias("notice")))
 
 
 def license_notices(docs: DataFrame, model: LicenseModel, id_col: str = "doc_id", text_col: str = "text", min_overlap: float = 0.6) -> DataFrame:
-    """One row for each line of a text that speaks of licences or copyright.
-
-    Columns: id, ``line`` (from 0), ``family``, ``probability`` (of the model's
-    choice), ``overlap`` and ``notice`` (the line).  ``family`` is ``unknown``
-    unless the model's probability reaches its threshold and the text judged
-    holds at least ``min_overlap`` of the n-grams of one of the family's
-    templates, and the words that tell GNU licences apart.  That text is the line or, if it says too little alone, the line
-    with the words around it in its paragraph, as notices are often wrapped; a
-    notice that is as complete without the line is not the line's.  A line of
-    more than 32 words has a row for each sentence that speaks of licences.
-    Null and empty texts have no rows.  Each wording is judged once, however
-    many documents hold it.
+    """One row for each licence family found in a paragraph, or one of family ``unknown`` if it only speaks of licences.
+
+    Columns: id, ``line`` (from 0) of the first word that speaks of licences or
+    copyright, ``family``, ``probability`` (of the model's choice), ``overlap``
+    and ``notice`` (the words judged).  Paragraphs are judged whole, whatever
+    their line breaks; those of more than 16 words in overlapping windows of 64
+    and of 16 words.  A family is named if the model's probability reaches its
+    threshold, the window holds at least ``min_overlap`` of the n-grams of one
+    of the family's templates, and the words that tell GNU licences apart.
+
+    Null and empty texts have no rows; repeated rows have theirs each.  Each
+    wording is judged once, however many documents hold it.
     """
     text = F.col(text_col)
-    found = docs.where(text.rlike(NOTICE) | text.rlike(WRAPPED)).select(F.col(id_col).alias("id"), F.explode(_lines(text)).alias("at")).select("id", "at.*")
-    found = settle(found, "notices")
-    alone = settle(found.join(_judged(found.select("notice").distinct(), model, min_overlap), "notice"), "lines")
-
-    key = ["notice", "before", "after"]
-    near = lambda n: (F.slice("before", F.greatest(F.size("before") - n + 1, F.lit(1)), n), F.slice("after", 1, n))
-    span = lambda own, *parts: F.struct(F.lit(own).alias("own"), F.array_join(F.concat(*parts), " ").alias("span"))
-    line, spans = F.array("notice"), []
-    for n in (AROUND // 3, AROUND):
-        before, after = near(n)
-        spans += [span(True, before, line), span(True, line, after), span(True, before, line, after), span(False, before), span(False, after)]
-    wide = alone.where(F.col("family") == UNKNOWN).select(*key).distinct().select(*key, F.explode(F.array_distinct(F.array(*spans))).alias("at")).select(*key, "at.*")
-    wide = settle(wide, "passages")
-    judged = _judged(wide.select(F.col("span").alias("notice")).distinct(), model, min_overlap).where(F.col("family") != UNKNOWN)
-    judged = judged.select(F.col("notice").alias("span"), F.struct("family", "probability", "overlap").alias("wide"))
-    best = wide.join(judged, "span").groupBy(*key).agg(F.max(F.struct("wide.overlap", ~F.col("own"), "wide.probability", "own", "wide")).alias("best"))
-    best = best.where("best.own").select(*key, "best.wide")
-    value = lambda c: F.coalesce(F.col("wide")[c], F.col(c)).alias(c)
-    return alone.join(best, key, "left").select(F.col("id").alias(id_col), "line", value("family"), value("probability"), value("overlap"), "notice")
+    rows = docs.where(text.rlike(NOTICE)).select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.posexplode(_paragraphs(text)).alias("paragraph", "words"))
+    rows = rows.where(F.col("words").rlike(NOTICE)).select("id", "row", "paragraph", F.explode(_windows(F.col("words"))).alias("at"))
+    found = settle(rows.select("id", "row", "paragraph", "at.*"), "notices")
+    judged = found.join(_judged(found.select("notice").distinct(), model, min_overlap), "notice")
+    # Windows overlap, so the one that holds most of a notice speaks for it.
+    order = F.struct("overlap", "probability", -F.col("line"), "notice")
+    best = judged.groupBy("row", "paragraph", "family").agg(F.max_by(F.struct("id", "line", "probability", "overlap", "notice"), order).alias("best"))
+    families = best.groupBy("row", "paragraph").agg(F.collect_list(F.struct("family", "best")).alias("all"))
+    named = F.filter("all", lambda x: x["family"] != UNKNOWN)
+    families = families.select(F.explode(F.when(F.size(named) > 0, named).otherwise(F.col("all"))).alias("f"))
+    return families.select(F.col("f.best.id").alias(id_col), "f.best.line", "f.family", "f.best.probability", "f.best.overlap", "f.best.notice")
 
 
 def _judged(wordings: DataFrame, model: LicenseModel, min_overlap: float) -> DataFrame:
@@ -190,8 +193,8 @@ def _judged(wordings: DataFrame, model: LicenseModel, min_overlap: float) -> Dat
     templates = F.broadcast(spark.createDataFrame([(f, t) for f, own in TEMPLATES.items() for t in own], "choice string, template string"))
 
     wordings = wordings.withColumn("grams", grams_of("notice"))
-    shares = wordings.select("notice", F.size("grams").alias("n"), F.explode("grams").alias("gram")).join(weights, "gram")
-    logits = shares.select("notice", "n", F.posexplode("weights")).groupBy("notice", "pos").agg((F.sum("col") / F.sqrt(F.first("n"))).alias("z"))
+    shares = wordings.select("notice", F.explode("grams").alias("gram")).join(weights, "gram")
+    logits = shares.select("notice", F.posexplode("weights")).groupBy("notice", "pos").agg(F.sum("col").alias("z"))
     bias = F.lit([float(b) for b in model.bias * model.sharpness])
     logits = logits.withColumn("z", F.col("z") + F.get(bias, F.col("pos")))
     best = logits.groupBy("notice").agg(F.max_by("pos", "z").alias("pos"), (F.exp(F.max("z")) / F.sum(F.exp("z"))).alias("probability"))

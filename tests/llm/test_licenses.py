@@ -40,11 +40,20 @@ def test_notices_wrapped_over_lines(model, make_docs):
     rows = license_notices(docs, model).orderBy("doc_id", "line").collect()
     found = {i: [(r.line, r.family) for r in rows if r.doc_id == i] for i in range(1, 7)}
     assert found[1] == [(3, "MPL-2.0")]
-    assert found[2] == [(2, "GPL-3.0"), (3, "GPL-3.0"), (4, "GPL-3.0")]
+    assert found[2] == [(2, "GPL-3.0")]
     assert found[3] == [(0, "all rights reserved")]
     assert found[4] == [(0, "MIT")]
-    assert found[5] == [(0, "unknown"), (1, "MIT")]
-    assert found[6] == [(0, "LGPL"), (1, "LGPL"), (2, "LGPL")]
+    assert found[5] == [(0, "MIT")]
+    assert found[6] == [(0, "LGPL")]
+
+
+def test_line_breaks_change_nothing(model, make_docs):
+    calm = ("the boat went down the river and nobody saw it again " * 9).split()
+    own = [TEMPLATES[f][0].split() for f in ("MIT", "Apache-2.0", "GPL-2.0")]
+    words = [*calm, *own[0], *calm[:9], *own[1], *calm, *own[2], *calm]
+    docs = make_docs([(n, "\n".join(" ".join(words[i : i + n]) for i in range(0, len(words), n))) for n in (1, 3, 7, 20, 1000)])
+    rows = license_notices(docs, model).collect()
+    assert {n: sorted(r.family for r in rows if r.doc_id == n) for n in (1, 3, 7, 20, 1000)} == dict.fromkeys((1, 3, 7, 20, 1000), ["Apache-2.0", "GPL-2.0", "MIT"])
 
 
 def test_odd_rows(model, odd_docs, make_docs):
