@@ -34,9 +34,9 @@ TEMPLATES: dict[str, list[str]] = {
     "public domain": ["This work is dedicated to the public domain", "Released into the public domain under CC0"],
     "all rights reserved": ["All rights reserved", "Copyright 2020 Example Ltd. All rights reserved"],
 }
-# What tells the GNU licences apart, whose notices share most of their words.
+# Words that tell apart notices which share most others, and MIT from the German word.
 _VERSION = r"(?is)^(?!.*(lesser|library general|affero|lgpl|agpl)).*(version|v|gpl)\W*"
-TELLING = {"GPL-3.0": _VERSION + "3", "GPL-2.0": _VERSION + "2", "LGPL": "(?i)lesser|library general|lgpl", "AGPL": "(?i)affero|agpl"}
+TELLING = {"GPL-3.0": _VERSION + "3", "GPL-2.0": _VERSION + "2", "LGPL": "(?i)lesser|library general|lgpl", "AGPL": "(?i)affero|agpl", "MIT": r"(?i)\bmit\W+licen|free of charge"}
 # Made-up sentences that use the same words but grant nothing.
 ORDINARY = [
     "She lost her driving licence on the way to the station", "The bar needs a licence to sell wine after ten",
@@ -165,7 +165,7 @@ def license_notices(docs: DataFrame, model: LicenseModel, id_col: str = "doc_id"
     their line breaks; those of more than 16 words in overlapping windows of 64
     and of 16 words.  A family is named if the model's probability reaches its
     threshold, the window holds at least ``min_overlap`` of the n-grams of one
-    of the family's templates, and the words that tell GNU licences apart.
+    of the family's templates, and the words that tell it from like ones.
 
     Null and empty texts have no rows; repeated rows have theirs each.  Each
     wording is judged once, however many documents hold it.

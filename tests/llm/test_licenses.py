@@ -17,8 +17,9 @@ def test_families_of_varied_notices(model, make_docs):
 
 
 def test_ordinary_sentences_are_unknown(model, make_docs):
-    docs = make_docs([(1, "He renewed his driving license last week"), (2, "No word of it"), (3, "A licence for the boat is needed by anyone who rows")])
-    assert {r.doc_id: r.family for r in license_notices(docs, model).collect()} == {1: "unknown", 3: "unknown"}
+    german = "der Wagen fährt heute mit den Leuten in die Stadt\nLicensed under the Apache License, Version 2.0."
+    docs = make_docs([(1, "He renewed his driving license last week"), (2, "No word of it"), (3, "A licence for the boat is needed by anyone who rows"), (4, german)])
+    assert sorted((r.doc_id, r.family) for r in license_notices(docs, model).collect()) == [(1, "unknown"), (3, "unknown"), (4, "Apache-2.0")]
 
 
 MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
