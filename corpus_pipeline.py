@@ -18,15 +18,24 @@ from eventide.llm.simhash import one_per_group
 from eventide.llm.storage import settle
 
 
+def _alone(docs: DataFrame) -> DataFrame:
+    """Ids and texts, with all other columns packed, so that they clash with none that an operator adds."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")]).alias("others"))
+
+
+def _as_before(result: DataFrame, docs: DataFrame) -> DataFrame:
+    return result.select(*[c if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is identified; texts without letters and those the model rejects go."""
     model = train(training_bags(docs.where(~held_out())))
-    return identify(docs, model).where("language.accepted").select(*docs.columns)
+    return _as_before(identify(_alone(docs), model).where("language.accepted"), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, each line that several hold left only in the first of them."""
-    return drop_shared_lines(docs).select(*docs.columns)
+    return _as_before(drop_shared_lines(_alone(docs)), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
