@@ -86,19 +86,20 @@ def close_fingerprints(prints: DataFrame, column: str = "fingerprint", max_dista
 def _by_midpoints(prints: DataFrame, max_distance: int) -> DataFrame:
     """Links between fingerprints within reach of a common point.
 
-    Two fingerprints at distance d share a point at half the way.  For an even
-    ``max_distance`` all fingerprints within half of it around one point are
-    close to each other, so each is linked to the smallest of them.
+    Two fingerprints at distance d share a point at half the way, one of them
+    being a bit further from it if d is odd.  All within the shorter half of
+    ``max_distance`` around a point are close to each other and to all within
+    the longer half, so each is linked to the smallest of the inner ones.
     """
-    if max_distance % 2:
-        raise ValueError("max_distance must be even")
+    inner = max_distance // 2
     flips = [
-        _signed(sum(1 << b for b in bits)) for k in range(max_distance // 2 + 1) for bits in combinations(range(BITS), k)
+        _signed(sum(1 << b for b in bits)) for k in range(max_distance - inner + 1) for bits in combinations(range(BITS), k)
     ]
+    is_inner = F.bit_count("flip") <= inner if max_distance % 2 else F.lit(True)
     around = prints.select("fp", F.explode(F.lit(np.array(flips, np.int64))).alias("flip")).select(
-        "fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("point")
+        "fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("point"), is_inner.alias("inner")
     )
-    least = around.groupBy("point").agg(F.min("fp").alias("a"), F.count("*").alias("n")).where("n > 1")
+    least = around.groupBy("point").agg(F.min(F.when(F.col("inner"), F.col("fp"))).alias("a"), F.count("*").alias("n")).where("n > 1")
     return around.join(least, "point").where("a <> fp").select("a", F.col("fp").alias("b")).distinct()
 
 

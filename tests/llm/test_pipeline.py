@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from eventide.llm.storage import settle
 
@@ -18,6 +20,15 @@ def test_stages_on_odd_documents(spark, odd_docs, make_docs):
     assert last.count() == last.where("exact").count() == kept[-1]
 
 
+def test_columns_of_the_caller_stay(make_docs):
+    own = {"language": "L", "n_lines": -1, "n_dropped": -2, "finish": -3, "fingerprint": -4, "size": -5}
+    docs = make_docs([(i, f"note {i}\n" + " ".join(SENTENCES[lang].format(f"{i}y{k}") for k in range(3)), lang, "s") for i, lang in enumerate(["en", "de"] * 20)])
+    docs = docs.withColumns({name: F.lit(value) for name, value in own.items()})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = settle(stage(docs.sparkSession, docs, ""), name.replace(" ", "-"))
+    assert [tuple(r) for r in docs.select(*own).distinct().collect()] == [tuple(own.values())]
+
+
 def test_stages_on_an_empty_table(spark, make_docs):
     docs = make_docs([])
     for _, stage in corpus_pipeline.STAGES:

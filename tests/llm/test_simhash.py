@@ -54,6 +54,14 @@ def test_groups_equal_brute_force_for_small_and_crowded_blocks(spark):
     assert spark_groups(spark, prints, pair_bucket=1) == want
 
 
+def test_odd_distances(spark):
+    prints = near_prints(60, 2)
+    for reach in (1, 3):
+        want = brute_force_groups(prints, reach)
+        assert spark_groups(spark, prints, max_distance=reach) == want
+        assert spark_groups(spark, prints, max_distance=reach, pair_bucket=1) == want
+
+
 def test_long_chains_reach_their_smallest_node(spark):
     order = np.random.default_rng(0).permutation(60).tolist()
     links = spark.createDataFrame(list(zip(order, order[1:])) + [(100, 101), (None, 3)], "root long, node long")
