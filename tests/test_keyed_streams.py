@@ -58,3 +58,12 @@ def test_payments_pair_one_to_one_whichever_comes_first(spark, data_root, tmp_pa
         both = keyed.tagged_payments(jobs.file_stream(spark, a, "order_log"), jobs.file_stream(spark, b, "receipt_log"))
         jobs.run_available(delivering(follow.payment_pairs(both), out, ckpt))
     same_rows(spark.read.parquet(out), payments.order_receipt_reconcile(spark, os.path.join(data_root, "sf0.001")))
+
+
+def test_many_keys_share_few_states(spark, tmp_path):
+    source, out, ckpt = (str(tmp_path / x) for x in ("in", "out", "ckpt"))
+    spark.range(6000).selectExpr("id AS seq", "CAST(id AS STRING) AS tx_id", "true AS is_pay", "id AS event_time", "'1' AS detail").write.parquet(source)
+    stream = spark.readStream.schema("seq long, tx_id string, is_pay boolean, event_time long, detail string").parquet(source)
+    jobs.run_available(delivering(follow.payment_pairs(stream), out, ckpt))
+    kept = spark.read.format("statestore").option("path", ckpt).option("stateVarName", "kept").load()
+    assert 0 < kept.count() <= follow.SHARES
