@@ -41,17 +41,16 @@ def _bucket(*words: Column) -> Column:
     return F.pmod(F.xxhash64(*words), F.lit(BUCKETS)).cast("int")
 
 
-def likelihood_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_trusted: int = 20_000) -> list[float]:
+def likelihood_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[float]:
     """For each of the BUCKETS log p(trusted) - log p(corpus), of the words and word pairs that fall into it.
 
     The corpus model counts those of all ``docs``, the trusted model those of
-    up to ``max_trusted`` documents named in ``trusted`` (chosen by a hash of
-    their id, so that reruns agree).  The trusted model leans on the corpus by
-    as many words as it has itself, so a word it doesn't know weighs log 1/2
-    and no single one decides.  Without trusted texts all weights are 0.
+    all documents named in ``trusted``, whose ids every task holds in memory.
+    The trusted model leans on the corpus by as many words as it has itself,
+    so a word it doesn't know weighs log 1/2 and no single one decides.
+    Without trusted texts all weights are 0.
     """
     ids = trusted.select(F.col(id_col).alias("__id")).where("__id IS NOT NULL").distinct()
-    ids = ids.orderBy(F.xxhash64("__id"), "__id").limit(max_trusted)
     marked = docs.join(F.broadcast(ids), F.col(id_col) == F.col("__id"), "left")
     words = marked.select(F.col("__id").isNotNull().cast("int").alias("t"), words_of(F.col(text_col)).alias("word"))
     pairs = words.select("t", F.inline(F.arrays_zip("word", F.slice("word", 2, F.greatest(F.size("word"), F.lit(1))).alias("after"))))
@@ -67,14 +66,13 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id
     return rows.select(ratio).first()[0]
 
 
-def lowest_ratio(docs: DataFrame, trusted: DataFrame, ratios: list[float], id_col: str = "doc_id", text_col: str = "text", max_trusted: int = 5_000) -> float:
-    """The lowest ratio of up to ``max_trusted`` trusted documents that pass the base rules: a threshold, if ``ratios`` didn't count them.
+def lowest_ratio(docs: DataFrame, trusted: DataFrame, ratios: list[float], id_col: str = "doc_id", text_col: str = "text") -> float:
+    """The lowest ratio of all trusted documents that pass the base rules: a threshold, if ``ratios`` didn't count them.
 
     How far apart ratios lie depends on how much trusted text there was to
     count, so the threshold has to be measured.  -inf without such documents.
     """
     ids = trusted.select(F.col(id_col).alias("__id")).where("__id IS NOT NULL").distinct()
-    ids = ids.orderBy(F.xxhash64("__id"), "__id").limit(max_trusted)
     own = docs.join(F.broadcast(ids), F.col(id_col) == F.col("__id"), "left_semi")
     # Not as a filter, which Spark would apply to all documents before the join.
     lowest = judge(own, ratios, id_col, text_col).agg(F.min(F.when(~F.col("base_failed"), F.col("ratio")))).first()[0]

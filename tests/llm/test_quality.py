@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from eventide.llm.quality import BUCKETS, judge, likelihood_ratios, lowest_ratio
 
 PROSE = "the river bends around an old mill and {} people walk there when evening comes over the quiet fields near home"
@@ -48,3 +50,14 @@ def test_without_trusted_or_any_texts(odd_docs, make_docs):
     assert lowest_ratio(odd_docs, odd_docs.limit(0), [0.0] * BUCKETS) == float("-inf")
     empty = make_docs([])
     assert judge(empty, likelihood_ratios(empty, empty)).count() == 0
+
+
+def test_every_trusted_text_counts_for_the_threshold(make_docs):
+    # One of many is unlike the others: the last by the hash of its id.
+    ids = make_docs([(i, "") for i in range(5500)])
+    last = ids.orderBy(F.xxhash64("doc_id").desc()).first().doc_id
+    docs = ids.withColumn("text", F.when(F.col("doc_id") == last, "a b c d e f g h i j k").otherwise(PROSE))
+    for sign in (1, -1):
+        ratios = [sign * (i % 7 - 3) / 10 for i in range(BUCKETS)]
+        both = {r.ratio for r in judge(docs, ratios).select("ratio").distinct().collect()}
+        assert len(both) == 2 and lowest_ratio(docs, docs, ratios) == min(both)
