@@ -7,7 +7,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.functions.records import reading_csv
+from eventide.functions.records import reading_csv, reading_json
 from eventide.functions.text import split_keep_inner
 from eventide.functions.udfs import register_all
 from eventide.operators.running import running
@@ -56,6 +56,20 @@ def test_a_table_streams_whole_in_either_layout(spark, tmp_path, folder):
     assert drain(stream_table(spark, str(tmp_path), "sensor_readings")).count() == 100
 
 
+def test_many_small_files_make_one_micro_batch_in_the_order_of_their_rows(spark, tmp_path):
+    # The episode opens in the file that was written last.
+    path = str(tmp_path / "sensor_readings.parquet")
+    for seq, level in [(3, 50), (2, 80), (1, 90)]:
+        readings(spark, [(seq, "a", seq, level)]).coalesce(1).write.mode("append").parquet(path)
+        time.sleep(0.05)
+    sums = jobs.topic_level_sums(stream_table(spark, str(tmp_path), "sensor_readings").select(reading_json().alias("value")))
+    out = tmp_path / "sums"
+    jobs.run_available(jobs.keep_updates(sums, str(out), str(tmp_path / "ckpt")))
+    assert [p.name for p in out.iterdir()] == ["batch=0"]
+    episode = reports.high_water_episodes(spark, str(tmp_path)).collect()
+    assert [(r.start_seq, r.end_seq, r.peak, r.readings) for r in episode] == [(1, 3, 90, 2)]
+
+
 def test_a_stream_that_runs_out_of_time_raises(spark, tmp_path):
     rows = readings(spark, [(i, "a", i, i) for i in range(40)])
     rows.repartition(20).write.parquet(str(tmp_path / "in"))
