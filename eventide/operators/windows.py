@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -92,17 +92,26 @@ def sessions(
     """Session windows per key over an integral time column.
 
     Rows at most ``gap`` apart (ends included) share a session; the session
-    runs from its first time to its last time plus ``gap``.  A row starts a
-    session when the largest earlier time of its key is more than ``gap``
-    before it; the session id is the latest start so far.
+    runs from its first time to its last time plus ``gap``.  Sessions are first
+    told apart within ranges of time.  Then a table with one row per key and
+    range says where the first session of a range goes on from an earlier one.
     """
-    order = [time] + list(tiebreak or [])
     b = plan_buckets(df, time, rows_per_bucket)
-    prev = prefix_aggregate(df, keys, order, [Agg("_prev", "max", F.col(time), inclusive=False)], b, keep_bucket=True)
-    starts = prev.withColumn(
-        "_start", F.when(F.col("_prev").isNull() | (F.col(time) - F.col("_prev") > F.lit(gap)), F.col(time))
-    )
-    sess = prefix_aggregate(starts, keys, order, [Agg("_sid", "max", F.col("_start"))], b)
+    # One struct as the key: inside it, unlike in a plain join, null equals null.
+    ranged = df.withColumn("_part", F.struct(*keys, b.expr().alias("_bk")))
+    so_far = Window.partitionBy("_part").orderBy(time, *(tiebreak or []))
+    near = F.col(time) - F.lag(time).over(so_far) <= F.lit(gap)
+    local = ranged.withColumn("_start", F.when(~F.coalesce(near, F.lit(False)), F.col(time)))
+    local = local.withColumn("_sid", F.max("_start").over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+    ranges = local.groupBy("_part").agg(F.min(time).alias("_first"), F.max(time).alias("_end"), F.max("_start").alias("_open"))
+    earlier = Window.partitionBy(*[F.col("_part")[k] for k in keys]).orderBy(F.col("_part")["_bk"])
+    goes_on = F.coalesce(F.col("_first") - F.lag("_end").over(earlier) <= F.lit(gap), F.lit(False))
+    ranges = ranges.withColumn("_on", goes_on)
+    opened = F.when(~F.col("_on") | (F.col("_open") > F.col("_first")), F.col("_open"))
+    before = F.max(opened).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    carried = ranges.select("_part", F.when(F.col("_on"), F.col("_first")).alias("_first"), before.alias("_from"))
+    sess = local.join(carried, "_part").withColumn("_sid", F.when(F.col("_sid") == F.col("_first"), F.col("_from")).otherwise(F.col("_sid")))
     return sess.groupBy(*keys, "_sid").agg(F.max(time).alias("_last"), *_named(aggs)).select(
         *keys, F.col("_sid").alias("session_start"), (F.col("_last") + F.lit(gap)).alias("session_end"), *aggs.keys()
     )

@@ -1,6 +1,7 @@
 """Small hand-checked cases for the operators, on rows built here."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -103,3 +104,21 @@ def test_next_and_first_following(spark):
     rows = p.orderBy("seq").collect()
     assert [(r.seq, r.next.seq) for r in rows if r.is_a and r.next is not None and r.next.is_b] == [(2, 3), (4, 5)]
     assert [(r.seq, r.next_b.seq) for r in rows if r.is_a and r.next_b is not None] == [(1, 3), (2, 3), (4, 5)]
+
+
+def test_sessions_over_many_ranges_of_time(spark):
+    rng = random.Random(3)
+    rows = [(rng.choice(["a", "b", None]), rng.randrange(3000)) for _ in range(400)]
+    want, last = {}, {}
+    for key, t in sorted(rows, key=lambda r: (str(r[0]), r[1])):
+        if key not in last or t - last[key][1] > 9:
+            last[key] = [t, t]
+        last[key][1] = t
+        n = want.get((key, last[key][0]), (0, 0))[1]
+        want[key, last[key][0]] = (t + 9, n + 1)
+    df = spark.createDataFrame(rows, "id string, ts long")
+    for per_range in (3, 40, 1000):
+        found = sessions(df, ["id"], "ts", 9, {"n": F.count("*")}, rows_per_bucket=per_range)
+        assert {(r.id, r.session_start): (r.session_end, r.n) for r in found.collect()} == want
+    # The rows are read once to be numbered and once to say how ranges of time hang together.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") <= 2
