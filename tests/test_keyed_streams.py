@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 
 from eventide.plans import payments, sensors
@@ -67,3 +68,23 @@ def test_many_keys_share_few_states(spark, tmp_path):
     jobs.run_available(delivering(follow.payment_pairs(stream), out, ckpt))
     kept = spark.read.format("statestore").option("path", ckpt).option("stateVarName", "kept").load()
     assert 0 < kept.count() <= follow.SHARES
+
+
+def test_rows_of_a_share_travel_together():
+    rows = pa.table({"__share": [i % 3 for i in range(900)], "id": [None if i % 2 else str(i) for i in range(900)], "vc": range(900)})
+    held = list(follow.packed(iter(rows.to_batches(max_chunksize=50))))
+    assert sum(len(b) for b in held) == 3 * -(-18 // follow.PACKED_BATCHES)
+    back = pa.Table.from_batches(follow.unpacked(iter(held))).sort_by("vc")
+    assert back.to_pydict() == rows.drop_columns("__share").to_pydict()
+    assert not list(follow.packed(iter(rows.slice(0, 0).to_batches())))
+
+
+def test_a_step_gets_and_gives_values_of_any_type(spark, tmp_path):
+    source, output = str(tmp_path / "in"), "k string, n bigint, at timestamp, level double, names array<string>"
+    rows = spark.range(6).selectExpr(
+        "IF(id % 2 = 0, NULL, 'a') AS k", "id AS n", "IF(id = 3, NULL, timestamp_seconds(id)) AS at", "id / 4 AS level", "IF(id = 4, NULL, array('x', NULL)) AS names")
+    rows.write.parquet(source)
+    same = lambda key, state, rows, now: (None, [(*key, *r) for r in rows], None)
+    stream = follow.follow_keys(spark.readStream.schema(output).parquet(source), ["k"], ["n", "at", "level", "names"], same, output)
+    jobs.run_available(delivering(stream, str(tmp_path / "out"), str(tmp_path / "ckpt")))
+    assert sorted(spark.read.parquet(str(tmp_path / "out")).collect(), key=lambda r: r.n) == rows.orderBy("n").collect()
