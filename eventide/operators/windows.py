user_activity_sessions: count visits in one pass over the logs

Symptom: user_activity_sessions wrote about ten times its input to shuffles and read every log three times.
Evidence: events were grouped by moment three times over: to choose ranges of time, to link the ranges and to build the visits. Each pass shuffled them, and a last shuffle put the visits together (10 exchanges, a sort-merge join).
Fix: sessions() takes only_counts for aggregates that are all counts. It counts rows by stretches of the pause length, orders a user's stretches and takes differences of running counts. A user has at most one stretch for each 30 minutes of the log, however many events they have.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1446 -> 616 s, shuffle 7.14 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.35 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 1007 -> 436 MB; at 6 GB of input CPU 8282 -> 2111 s, shuffle 51.51 -> 13.02 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 2.10 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 705 -> 738 MB; with hot keys, at 1 GB of input CPU 1549 -> 504 s, shuffle 6.89 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.34 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 1040 -> 436 MB.

@@ -88,6 +88,7 @@ def sessions(
     aggs: dict[str, Column],
     tiebreak: list[str] | None = None,
     rows_per_bucket: int | None = None,
+    only_counts: bool = False,
 ) -> DataFrame:
     """Session windows per key over an integral time column.
 
@@ -95,7 +96,15 @@ def sessions(
     runs from its first time to its last time plus ``gap``.  Sessions are first
     told apart within ranges of time.  Then a table with one row per key and
     range says where the first session of a range goes on from an earlier one.
+
+    ``only_counts`` promises that all ``aggs`` are counts, which is much
+    cheaper: rows are first counted by stretches of ``gap``, and only these
+    stretches are ordered, all of a key in one task.  Their number depends on
+    the time that the log spans, not on how many rows a key has, so leave it
+    out where ``gap`` is tiny beside that time.
     """
+    if only_counts:
+        return _session_counts(df, keys, time, gap, aggs)
     b = plan_buckets(df, time, rows_per_bucket)
     # One struct as the key: inside it, unlike in a plain join, null equals null.
     ranged = df.withColumn("_part", F.struct(*keys, b.expr().alias("_bk")))
@@ -117,6 +126,24 @@ def sessions(
     )
 
 
+def _session_counts(df: DataFrame, keys: list[str], time: str, gap: int, counts: dict[str, Column]) -> DataFrame:
+    """``sessions`` for counts: those up to a session's end, less those up to the end of the session before."""
+    # Times that differ by ``gap`` or less share a session, so a stretch never holds two.
+    stretch = window_start_ms(time, gap + 1).alias("_stretch")
+    parts = df.groupBy(*keys, stretch).agg(F.min(time).alias("_first"), F.max(time).alias("_last"), *_named(counts))
+    by_time = Window.partitionBy(*keys).orderBy("_first")
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opens = F.coalesce(F.col("_first") - F.lag("_last").over(by_time) > F.lit(gap), F.lit(True))
+    closes = F.coalesce(F.lead("_first").over(by_time) - F.col("_last") > F.lit(gap), F.lit(True))
+    totals = [F.sum(name).over(so_far).alias(name) for name in counts]
+    ends = parts.select(*keys, "_first", "_last", F.when(opens, F.col("_first")).alias("_start"), closes.alias("_closes"), *totals)
+    ends = ends.withColumn("_start", F.max("_start").over(so_far)).where("_closes")
+    return ends.select(
+        *keys, F.col("_start").alias("session_start"), (F.col("_last") + F.lit(gap)).alias("session_end"),
+        *[(F.col(name) - F.lag(name, 1, 0).over(by_time)).alias(name) for name in counts],
+    )
+
+
 def dynamic_gap_sessions(
     df: DataFrame,
     keys: list[str],

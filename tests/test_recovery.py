@@ -136,3 +136,5 @@ def test_visits_do_not_depend_on_how_ties_are_sorted(spark, data_root):
     counted = visits.selectExpr("sum(shop_events + store_events + ad_clicks + logins)").first()[0]
     assert counted == sum(spark.read.parquet(f"{base}/{t}.parquet").count() for t in tables)
     assert visits.count() == visits.select("user_id", "session_start").distinct().count()
+    # Each log is read once.
+    assert visits._jdf.queryExecution().optimizedPlan().toString().count("Relation") == len(tables)

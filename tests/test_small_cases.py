@@ -122,3 +122,18 @@ def test_sessions_over_many_ranges_of_time(spark):
         assert {(r.id, r.session_start): (r.session_end, r.n) for r in found.collect()} == want
     # The rows are read once to be numbered and once to say how ranges of time hang together.
     assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") <= 2
+
+
+def test_session_counts_in_one_pass_over_the_rows(spark):
+    rng = random.Random(5)
+    rows = [(rng.choice(["a", "b", None]), rng.choice([None, *range(-900, 900)]), rng.choice("xy")) for _ in range(300)]
+    # A pause of exactly the gap, over zero, and repeated rows.
+    rows += [("c", t, "x") for t in (-14, -5, 4, 4, 14, 23)] + [(None, None, "x")] * 2
+    df = spark.createDataFrame(rows, "id string, ts long, kind string")
+    counts = {"n": F.count("*"), "x": F.count_if(F.col("kind") == "x")}
+    for gap in (0, 9):
+        found = sessions(df, ["id"], "ts", gap, counts, only_counts=True)
+        assert sorted(found.collect(), key=str) == sorted(sessions(df, ["id"], "ts", gap, counts).collect(), key=str)
+    assert [tuple(r)[1:] for r in found.where("id = 'c'").orderBy("session_start").collect()] == [(-14, 13, 4, 4), (14, 32, 2, 2)]
+    assert not sessions(df.limit(0), ["id"], "ts", 9, counts, only_counts=True).collect()
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
