@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -12,6 +13,8 @@ from eventide.operators.patterns import prepare
 from eventide.operators.running import running_max_row, running_sum_avg, running_top_n
 from eventide.operators.stateful import jump_alerts, rising_alarms, top_n_per_key
 from eventide.operators.windows import count_tumbling, sessions, sliding
+from eventide.plans.reports import hot_items_by_window
+from eventide.sources.tables import SCHEMAS
 
 # Two sensors, (seq, id, ts ms, vc), seq following time.
 SIX = [(1, "s1", 1000, 10), (2, "s1", 2000, 20), (3, "s2", 3000, 30), (4, "s1", 4000, 40), (5, "s1", 5000, 50), (6, "s2", 6000, 60)]
@@ -137,3 +140,19 @@ def test_session_counts_in_one_pass_over_the_rows(spark):
     assert [tuple(r)[1:] for r in found.where("id = 'c'").orderBy("session_start").collect()] == [(-14, 13, 4, 4), (14, 32, 2, 2)]
     assert not sessions(df.limit(0), ["id"], "ts", 9, counts, only_counts=True).collect()
     assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+
+
+def test_hot_items_hold_no_view_twelve_times(spark, tmp_path):
+    rng = random.Random(7)
+    rows = [(rng.choice([*range(1, 9), None]), rng.choice([None, *range(-9000, 9000, 7)])) for _ in range(300)] + [(3, 299), (3, 299), (2, 300)]
+    log = [(1, item, 1, kind, t) for item, t in rows for kind in ("pv", "PV")]
+    spark.createDataFrame(log, SCHEMAS["user_behavior"]).write.parquet(str(tmp_path / "user_behavior.parquet"))
+    want = set()
+    for start in range(-12_900, 9000, 300):
+        views = Counter(item for item, t in rows if t is not None and start <= t < start + 3600)
+        best = sorted(views, key=lambda item: (-views[item], item or 0))[:5]
+        want |= {(start, start + 3600, rank, item, views[item]) for rank, item in enumerate(best, 1)}
+    found = hot_items_by_window(spark, str(tmp_path))
+    got = found.select(F.unix_seconds("window_start"), F.unix_seconds("window_end"), "rank", "item_id", "page_views").collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
