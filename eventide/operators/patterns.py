pattern_followed_by_first: cut only hot sensors into ranges of time

Symptom: the cost of pattern_followed_by_first grew faster than its readings.
Evidence: all sensors were cut into ranges, with a table of totals per sensor and range joined back. Both sensors and ranges grow with the log: from 16 to 48 million readings this table went from 480,000 to 4,023,720 rows. Making it took a second, sorted pass over all readings.
Fix: only sensors with more rows than a task should hold are cut into ranges. All others are dealt out whole and ordered once, without totals or a join, to a number of tasks that follows the row count (up to spark.sql.shuffle.partitions). Helper columns are made after the shuffle. All patterns built on prepare() use this.
Effect: at 1 GB of input CPU 320 -> 258 s, shuffle 0.53 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.82 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 269 -> 71 MB; at 6 GB of input CPU 1637 -> 797 s, shuffle 4.45 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 4.89 GB, longest task 25 -> 8 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 313 -> 281 s, shuffle 0.53 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.81 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 271 -> 109 MB.

@@ -58,7 +58,7 @@ def prepare(
         aggs.append(Agg(f"_cnt_{c}", "count", F.when(F.col(f"is_{c}"), F.lit(1))))
     if not aggs:
         return flagged
-    b = plan_buckets(flagged, time, rows_per_bucket)
+    b = plan_buckets(flagged, time, rows_per_bucket, key)
     out = prefix_aggregate(flagged, [key], [time, order], aggs, b)
     for c in rank or []:
         out = out.withColumn(f"rank_{c}", F.when(F.col(f"is_{c}"), F.col(f"_cnt_{c}"))).drop(f"_cnt_{c}")

@@ -15,6 +15,11 @@ key holds a large share of the data.  Here the order column is cut into ranges
    so the join adds no shuffle of the big side; adaptive execution broadcasts
    the carry table when its measured size is small.
 
+Ranges made for a key column (``plan_buckets(..., key=...)``) are used for its
+hot keys only.  All others stay whole, in one window without a second pass, since
+a table of totals per key and range would outgrow the rows: both the keys and
+the ranges become more as the data grows.
+
 Only associative aggregates are allowed (sum, count, max, min); max and min
 over structs give "row with the largest / smallest ..." and, with an exclusive
 frame, the previous or next row.
@@ -22,9 +27,9 @@ frame, the previous or next row.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 1 << 20
@@ -39,12 +44,16 @@ class Buckets:
 
     ``starts`` are quantiles of the column; the stretch from one to the next is
     cut into ranges of its own ``widths`` entry, numbered from ``firsts``.
+    ``hot`` holds the keys whose rows are to be cut, None stands for all; the
+    others are dealt out whole to so many ``tasks``.
     """
 
     column: str
     starts: tuple[int, ...]
     widths: tuple[int, ...]
     firsts: tuple[int, ...]
+    hot: tuple | None = None
+    tasks: int = 1
 
     def expr(self) -> Column:
         """The row's range as a number that rises with the column; null for null."""
@@ -57,17 +66,32 @@ class Buckets:
         return f"IF(`{self.column}` >= {self.starts[mid]}, {self._search(mid, hi)}, {self._search(lo, mid)})"
 
 
-def plan_buckets(df: DataFrame, column: str, rows_per_bucket: int | None = None) -> Buckets:
+def plan_whole_keys(df: DataFrame, column: str, key: str, rows_per_bucket: int) -> Buckets:
+    """Keep a task to about an eighth of a range's rows; only keys with more rows than that are cut into ranges.
+
+    At most one key for each such share of the rows reaches the driver.
+    """
+    n, share = df.count(), max(1, rows_per_bucket // 8)
+    tasks = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), n // share + 1)
+    hot = df.groupBy(key).agg(F.count("*").alias("_n")).where(F.col("_n") > share).collect() if n > rows_per_bucket else []
+    ranges = plan_buckets(df, column, rows_per_bucket) if hot else Buckets(column, (0,), (1 << 62,), (0,))
+    return replace(ranges, hot=tuple(row[0] for row in hot), tasks=tasks)
+
+
+def plan_buckets(df: DataFrame, column: str, rows_per_bucket: int | None = None, key: str | None = None) -> Buckets:
     """Choose range bounds from the column's approximate quantiles and the row count.
 
     One small aggregate job, partially aggregated; up to ``MAX_QUANTILES``
     numbers reach the driver.  Quantiles keep the ranges even where values
     bunch up, as behind a single stray timestamp.  The target rows per range
     comes from the argument, else the session setting
-    ``spark.eventide.rowsPerBucket``, else ``ROWS_PER_BUCKET``.
+    ``spark.eventide.rowsPerBucket``, else ``ROWS_PER_BUCKET``.  With ``key``
+    only the rows of that column's hot keys are cut into ranges.
     """
     if rows_per_bucket is None:
         rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(ROWS_PER_BUCKET)))
+    if key is not None:
+        return plan_whole_keys(df, column, key, rows_per_bucket)
     cuts = [i / MAX_QUANTILES for i in range(1, MAX_QUANTILES)]
     row = df.agg(F.min(column), F.max(column), F.count(column), F.percentile_approx(column, cuts, 16 * MAX_QUANTILES)).first()
     lo, hi, n = row[0], row[1], row[2]
@@ -120,6 +144,16 @@ def _combine(kind: str, local: Column, carry: Column) -> Column:
     return F.least(local, carry)
 
 
+def _frame(agg: Agg, keys: list[str], order: list[str]) -> WindowSpec:
+    ordering = [F.col(c).desc() if agg.reverse else F.col(c).asc() for c in order]
+    return Window.partitionBy(*keys).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, Window.currentRow if agg.inclusive else -1)
+
+
+def _over_whole_keys(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], tasks: int) -> DataFrame:
+    # Rows are dealt out before the aggregates' inputs are made from them, which would be shuffled as well.
+    return df.repartition(tasks, *keys).select("*", *[_fn(a.kind)(a.expr).over(_frame(a, keys, order)).alias(a.name) for a in aggs])
+
+
 def prefix_aggregate(
     df: DataFrame,
     keys: list[str],
@@ -137,6 +171,13 @@ def prefix_aggregate(
     partitioning without a new shuffle of the big side.  Rows with a null key
     form a group of their own.
     """
+    if buckets.hot is not None and not keep_bucket:
+        if not buckets.hot:
+            return _over_whole_keys(df, keys, order, aggs, buckets.tasks)
+        key = F.col(keys[0])
+        hot = F.when(key.isNull(), F.lit(None in buckets.hot)).otherwise(key.isin([k for k in buckets.hot if k is not None]))
+        whole = _over_whole_keys(df.where(~hot), keys, order, aggs, buckets.tasks)
+        return whole.unionByName(prefix_aggregate(df.where(hot), keys, order, aggs, replace(buckets, hot=None)))
     # One struct as the key: inside it, unlike in a plain join, null equals null.
     part = "_part_" + "_".join(keys)
     d = df if "_bk" in df.columns else df.withColumn("_bk", buckets.expr())
@@ -145,13 +186,7 @@ def prefix_aggregate(
     for i, a in enumerate(aggs):
         d = d.withColumn(f"_a{i}", a.expr)
 
-    local_cols = []
-    for i, a in enumerate(aggs):
-        ordering = [F.col(c).desc() if a.reverse else F.col(c).asc() for c in order]
-        upper = Window.currentRow if a.inclusive else -1
-        w = Window.partitionBy(part).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, upper)
-        local_cols.append(_fn(a.kind)(f"_a{i}").over(w).alias(f"_l{i}"))
-    local = d.select("*", *local_cols)
+    local = d.select("*", *[_fn(a.kind)(f"_a{i}").over(_frame(a, [part], order)).alias(f"_l{i}") for i, a in enumerate(aggs)])
 
     totals = d.groupBy(part).agg(*[_fn(a.kind)(f"_a{i}").alias(f"_t{i}") for i, a in enumerate(aggs)])
     carry_cols = []

@@ -11,6 +11,7 @@ from eventide.operators import lateness
 from eventide.operators.joins import latest_before
 from eventide.operators.patterns import prepare
 from eventide.operators.running import running_max_row, running_sum_avg, running_top_n
+from eventide.operators.scan import plan_buckets
 from eventide.operators.stateful import jump_alerts, rising_alarms, top_n_per_key
 from eventide.operators.windows import count_tumbling, sessions, sliding
 from eventide.plans.reports import hot_items_by_window
@@ -156,3 +157,26 @@ def test_hot_items_hold_no_view_twelve_times(spark, tmp_path):
     got = found.select(F.unix_seconds("window_start"), F.unix_seconds("window_end"), "rank", "item_id", "page_views").collect()
     assert len(got) == len(want) and {tuple(r) for r in got} == want
     assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_hot_keys_are_cut_into_ranges(spark):
+    rng = random.Random(11)
+    ids = ["hot"] * 200 + [None] * 60 + [f"k{i % 30}" for i in range(90)]
+    rows = [(seq, key, rng.randrange(500), rng.random() < 0.2) for seq, key in enumerate(ids)]
+    df = spark.createDataFrame(rows, "seq long, key string, ts long, low boolean")
+    find = lambda per_range: prepare(df, "key", "ts", "seq", {"b": F.col("low")}, want_next=False, next_matching=["b"], rank=["b"], rows_per_bucket=per_range)
+    want, following, position = {}, {}, Counter()
+    for seq, key, ts, low in sorted(rows, key=lambda r: (r[2], r[0]), reverse=True):
+        want[seq] = [following.get(key)]
+        following[key] = seq if low else following.get(key)
+    for seq, key, ts, low in sorted(rows, key=lambda r: (r[2], r[0])):
+        position[key] += low
+        want[seq].append(position[key] if low else None)
+    for per_range in (40, 1000):
+        got = find(per_range).select("seq", "next_b.seq", "rank_b").collect()
+        assert len(got) == len(rows) and {r[0]: [r[1], r[2]] for r in got} == want
+    assert set(plan_buckets(df, "ts", 40, "key").hot) == {"hot", None}
+    # Without hot keys the rows are read once and nothing is joined.
+    plan = find(1000)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") == 1 and "Join" not in plan
+    assert not find(40).where("false").collect() and prepare(df.limit(0), "key", "ts", "seq", {"b": F.col("low")}).count() == 0
